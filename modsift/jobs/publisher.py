@@ -1,6 +1,6 @@
 """Publishing labelled datasets as versioned Parquet folders behind the size check.
 
-A publish stages the rows, counts what was written, and judges each dataset's size. An accepted
+A publish stages the rows, counts what was written, and checks each dataset's size. An accepted
 dataset then goes through three steps:
 
 1. the published copy, if there is one, is set aside as ``_previous``;
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from modsift.functions.times import moment, utc_now
 from modsift.operators.catalogue import SNAPSHOT_BUILD, Dataset
 from modsift.operators.labelling import LABELLED_SCHEMA
-from modsift.operators.size_gate import OK, judge_sizes, latest_exports, ledger_entries, own_exports
+from modsift.operators.size_gate import OK, latest_exports, ledger_entries, own_exports, size_verdicts
 from modsift.sources.folders import Folder, Location, settle_replacement, unique_name
 from modsift.sources.ledger import Ledger
 from modsift.sources.scratch import small_frame
@@ -119,7 +119,7 @@ class Publisher:
         work = (self.root / unique_name(self._work_prefix(datasets))).create()
         try:
             staged = {dataset: work / f"rows/slot={slot}" for slot, dataset in enumerate(datasets)}
-            outcomes = self._judge(datasets, self._stage(rows, work / "rows", staged, upper_bounds))
+            outcomes = self._check_sizes(datasets, self._stage(rows, work / "rows", staged, upper_bounds))
             self._commit([outcome for outcome in outcomes if outcome.accepted], staged)
         except Exception as error:
             self.recover(datasets)
@@ -211,8 +211,8 @@ class Publisher:
             sizes.append((slot, dataset.name, written.get(slot, 0), bound))
         return small_frame(self.spark, sizes, "slot int, dataset string, row_count bigint, upper_bound bigint")
 
-    def _judge(self, datasets: Sequence[Dataset], sizes: DataFrame) -> list[Outcome]:
-        verdicts = judge_sizes(sizes, self.ledger.read()).collect()
+    def _check_sizes(self, datasets: Sequence[Dataset], sizes: DataFrame) -> list[Outcome]:
+        verdicts = size_verdicts(sizes, self.ledger.read()).collect()
         now = utc_now()
         return [
             Outcome(

@@ -43,8 +43,8 @@ def train_on_published(
     require_both_classes(examples)
     archived = Folder(publisher.spark, archive) / publisher.build
     run = train_and_report(examples, archived, recipe, publisher.build)
-    scores = Bundle.load(publisher.spark, archived / BUNDLE_FOLDER).score(examples).select("row_id", "score")
-    return run.encoded.join(scores, "row_id").selectExpr("row_id AS question_id", "target", "split", "score")
+    scores = Bundle.load(publisher.spark, archived / BUNDLE_FOLDER).score(run.examples)
+    return scores.selectExpr("row_id AS question_id", "target", "split", "score")
 
 
 def release_build(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 DIMENSION = 300
 MAX_MATRIX_BYTES = 1 << 30
+ROWS_PER_SUM = 64
 
 
 def _vector_status(dimension: int) -> Column:
@@ -35,49 +37,63 @@ def _vector_or_zeros(is_usable: Column, dimension: int) -> Column:
     return F.when(is_usable, F.col("vector")).otherwise(F.array_repeat(F.lit(0).cast("float"), dimension))
 
 
-def checked_vectors(vectors: DataFrame, max_features: int = MAX_FEATURES, dimension: int = DIMENSION) -> DataFrame:
-    """One row per id below ``max_features`` with its ``status``; all but 'ok' vectors become zeros."""
+def _with_status(vectors: DataFrame, max_features: int, dimension: int) -> DataFrame:
     return (
-        vectors.sparkSession.range(max_features)
-        .toDF("token_id")
-        .join(vectors.where(F.col("token_id").between(0, max_features - 1)), "token_id", "left")
+        vectors.where(F.col("token_id").between(0, max_features - 1))
         .withColumn("status", _vector_status(dimension))
         .select("token_id", "status", _vector_or_zeros(F.col("status") == "ok", dimension).alias("vector"))
     )
 
 
+def checked_vectors(vectors: DataFrame, max_features: int = MAX_FEATURES, dimension: int = DIMENSION) -> DataFrame:
+    """One row per id below ``max_features`` with its ``status``; all but 'ok' vectors become zeros."""
+    absent = vectors.sparkSession.range(max_features).toDF("token_id").join(vectors, "token_id", "left_anti")
+    return _with_status(vectors.unionByName(absent, allowMissingColumns=True), max_features, dimension)
+
+
 def embedding_matrix(
     vectors: DataFrame, max_features: int = MAX_FEATURES, dimension: int = DIMENSION
 ) -> np.ndarray:
     """The checked vectors as a model's first layer, whose size follows from the two settings alone."""
     if 4 * max_features * dimension > MAX_MATRIX_BYTES:
         raise ValueError(f"a {max_features} by {dimension} matrix is too large to send to every executor")
-    table = checked_vectors(vectors, max_features, dimension).toArrow().sort_by("token_id")
-    if table.num_rows != max_features:
+    stored = _with_status(vectors, max_features, dimension).limit(max_features + 1).toArrow()
+    if len(stored["token_id"].unique()) < stored.num_rows:
         raise ValueError("the word vectors repeat a token id")
-    statuses = Counter(table["status"].to_pylist())
+    statuses = Counter(stored["status"].to_pylist()) + Counter(missing=max_features - stored.num_rows)
     if statuses["wrong_length"] and not statuses["ok"]:
         raise ValueError(f"no word vector has {dimension} values")
     log.info("word vectors by status: %s", dict(statuses))
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(max_features, dimension)
+    matrix = np.zeros((max_features, dimension), np.float32)
+    values = stored["vector"].combine_chunks().flatten().to_numpy()
+    matrix[stored["token_id"].to_numpy()] = values.reshape(-1, dimension)
+    return matrix
 
 
-def mean_vector(spark: SparkSession, matrix: np.ndarray, padded: Column | str) -> Column:
-    """The mean word vector of a padded sequence. Padding doesn't count, and no ids give zeros."""
-    shared = spark.sparkContext.broadcast(matrix)
+def batch_averager(spark: SparkSession, matrix: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """A function for use in tasks, from a batch of padded sequences to their mean word vectors."""
+    without_padding = matrix.copy()
+    without_padding[PADDING_ID] = 0
+    shared = spark.sparkContext.broadcast(without_padding)
 
-    @F.arrow_udf("array<double>")
     def mean_vectors(sequences: pa.Array) -> pa.Array:
-        vectors = shared.value
         ids = sequences.flatten().to_numpy().reshape(len(sequences), -1)
-        sums = np.zeros((len(ids), vectors.shape[1]))
-        for position in ids.T:
-            rows = np.flatnonzero(position)
-            sums[rows] += vectors[position[rows]]
-        sums /= np.maximum(np.count_nonzero(ids, axis=1), 1)[:, None]
-        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], np.int32), sums.ravel())
-
-    return mean_vectors(padded)
+        lengths = np.count_nonzero(ids, axis=1)
+        means = np.empty((len(ids), shared.value.shape[1]))
+        # Rows of similar length are summed together, which skips their padding and stays in the cache.
+        for rows in np.array_split(np.argsort(lengths), len(ids) // ROWS_PER_SUM + 1):
+            used = ids[rows].T[ids[rows].any(axis=0)]
+            means[rows] = shared.value[used].sum(axis=0, dtype=np.float64) / np.maximum(lengths[rows, None], 1)
+        return pa.ListArray.from_arrays(np.arange(0, means.size + 1, means.shape[1], np.int32), means.ravel())
+
+    return mean_vectors
+
+
+def embed_sequences(sequences: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Add ``used_tokens`` and ``features``, the mean word vector of the ids in ``padded``; no ids give zeros."""
+    mean_vector = F.arrow_udf(batch_averager(sequences.sparkSession, matrix), "array<double>")
+    used_tokens = F.size(F.array_remove("padded", PADDING_ID))
+    return sequences.withColumns({"used_tokens": used_tokens, "features": mean_vector("padded")})
 
 
 def align_vectors(

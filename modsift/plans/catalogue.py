@@ -75,4 +75,4 @@ def size_gate_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Tell for every reason whether its dataset would pass the size check, without reading any text."""
     warehouse = Warehouse(spark, tables)
     sizes = size_gate.positive_sizes(warehouse.questions, warehouse.reasons)
-    return size_gate.judge_sizes(sizes, read_table(spark, tables, LEDGER)).drop("last_export_at")
+    return size_gate.size_verdicts(sizes, read_table(spark, tables, LEDGER)).drop("last_export_at")

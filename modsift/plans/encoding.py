@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modsift.functions.sequences import PADDING_ID, Padding, pad_sequence
+from modsift.functions.sequences import Padding, pad_sequence
 from modsift.jobs.features import refit_embeddings
 from modsift.operators import embeddings, profiling, vocabulary
+from modsift.operators.partitioning import across_cores
 from modsift.operators.questions import distinct_questions, question_text
 from modsift.plans.common import with_terms
 from modsift.sources.folders import replace_table
@@ -127,12 +128,9 @@ EMBED_EXAMPLES_SQL = with_terms("""
 def embed_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Represent every example by the mean pretrained vector of its first 50 known tokens."""
     matrix = embeddings.embedding_matrix(read_table(spark, tables, WORD_VECTORS))
-    encoded = _saved_vocabulary(spark, tables).encode_padded(read_table(spark, tables, EXAMPLES))
-    return encoded.select(
-        "row_id",
-        F.size(F.array_remove("padded", PADDING_ID)).alias("used_tokens"),
-        embeddings.mean_vector(spark, matrix, "padded").alias("features"),
-    )
+    examples = across_cores(read_table(spark, tables, EXAMPLES), "row_id")
+    embedded = embeddings.embed_sequences(_saved_vocabulary(spark, tables).encode_padded(examples), matrix)
+    return embedded.select("row_id", "used_tokens", "features")
 
 
 ALIGN_EMBEDDING_MATRIX_SQL = with_terms("""

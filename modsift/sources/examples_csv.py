@@ -23,6 +23,13 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+PARSING = {
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "broken",
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 FIELDS = "row_id string, question_text string, target string, broken string"
 
 
@@ -47,9 +54,7 @@ def parse_examples_csv(spark: SparkSession, path: Location) -> DataFrame:
 
     Fields are taken by position, so the header of the id column may say anything.
     """
-    records = spark.read.options(
-        **DIALECT, multiLine="true", mode="PERMISSIVE", columnNameOfCorruptRecord="broken"
-    ).csv(str(path), FIELDS)
+    records = spark.read.options(**DIALECT, **PARSING).csv(str(path), FIELDS)
     target_field = F.nullif(F.btrim("target", F.lit(' \r"')), F.lit(""))
     row_id = _whole_number(F.col("row_id"), "bigint")
     target = _whole_number(target_field, "int")

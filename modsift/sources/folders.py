@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import logging
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -111,7 +110,8 @@ class Folder:
 
     def read_parquet(self, schema: str | StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path))
+        # Dataset names may hold brackets or question marks, which are not meant as wildcards.
+        return reader.option("__globPaths__", "false").parquet(self.path)
 
     def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         """Add the rows' files to the folder, leaving what is there in place."""

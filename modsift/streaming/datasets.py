@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modsift.operators.catalogue import DEFAULT_POSITIVES, is_listed
 from modsift.operators.evidence import IS_APPROVAL, Curation, good_ratings, legitimate_questions
 from modsift.operators.labelling import LABELLED_SCHEMA, as_negatives, positive_dataset
+from modsift.operators.partitioning import prefilter
 from modsift.sources.folders import Folder, Location, replace_table
 from modsift.sources.scratch import small_frame
 from modsift.sources.tables import PREMODERATION, RATINGS, REASONS, Warehouse
@@ -62,10 +63,16 @@ def stream_negatives(
     """
 
     def merge(evidence: DataFrame, batch_id: int) -> None:
-        spark = evidence.sparkSession
-        current = Warehouse(spark, warehouse.root, premoderation=evidence, ratings=evidence)
-        stored = read_streamed_dataset(spark, output)
-        new = legitimate_questions(current, rules).join(stored, "question_id", "left_anti")
+        resting, narrow = Warehouse(evidence.sparkSession, warehouse.root), prefilter(evidence)
+        concerned = resting.replace(
+            premoderation=evidence,
+            ratings=evidence,
+            questions=narrow(resting.questions, "id", "question_id"),
+            question_tags=narrow(resting.question_tags, "question_id", "question_id"),
+            answers=narrow(resting.answers, "id", "answer_id"),
+        )
+        stored = narrow(read_streamed_dataset(resting.spark, output), "question_id", "question_id")
+        new = legitimate_questions(concerned, rules).join(stored, "question_id", "left_anti")
         _commit_batch(as_negatives(new), output, batch_id)
 
     approvals = runner.read(warehouse.spark, approval_inbox, PREMODERATION).where(IS_APPROVAL)
