@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modsift.operators.catalogue import DEFAULT_POSITIVES
-from modsift.operators.labelling import moderation_labels, strongest_label
+from modsift.operators.labelling import moderation_labels
 from modsift.sources.folders import Location
 from modsift.sources.keyed_table import KeyedTable
 from modsift.sources.tables import Warehouse
 
 
 def label_table(spark: SparkSession, path: Location) -> KeyedTable:
-    return KeyedTable(spark, path, "question_id bigint, target int", ["question_id"])
+    return KeyedTable(spark, path, "question_id bigint, target int", ["question_id"], F.max)
 
 
 def merge_decisions(updates: Warehouse, path: Location, allow_list: str = DEFAULT_POSITIVES) -> DataFrame:
@@ -24,7 +25,7 @@ def merge_decisions(updates: Warehouse, path: Location, allow_list: str = DEFAUL
     table = label_table(updates.spark, path)
     before = table.read()
     decisions = moderation_labels(updates.questions, updates.reasons, updates.premoderation, allow_list)
-    table.store(strongest_label(before.unionByName(decisions)))
+    table.upsert(decisions)
     compared = table.read().join(before.withColumnRenamed("target", "stored"), "question_id", "left")
     return compared.selectExpr(
         "question_id",

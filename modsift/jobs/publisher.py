@@ -187,28 +187,25 @@ class Publisher:
         upper_bounds: Mapping[Dataset, int | None],
     ) -> DataFrame:
         """Write each dataset to its partition of ``table``; return the row counts read back, and bounds."""
-        labels = F.array(*(F.lit(dataset.label) for dataset in staged))
         computed = Observation()
-        for folder in staged.values():
-            folder.create()
-        table.write_parquet(
-            (rows if self.files is None else rows.repartition(self.files))
-            .withColumn("slot", F.array_position(labels, F.col("label")) - 1)
-            .observe(computed, F.count("*").alias("rows")),
-            "slot",
-        )
-        written = dict(table.read_parquet(f"{LABELLED_SCHEMA}, slot int").groupBy("slot").count().collect())
-        if strays := sum(count for slot, count in written.items() if slot not in range(len(staged))):
+        rows = (rows if self.files is None else rows.repartition(self.files)).observe(computed, F.count("*"))
+        labels = [dataset.label for dataset in staged]
+        folders = [folder.create() for folder in staged.values()]
+        if len(folders) == 1:
+            # A partitioned write would sort all the text first.
+            folders[0].write_parquet(rows)
+        else:
+            table.write_parquet(rows.withColumn("slot", F.array_position(F.lit(labels), F.col("label")) - 1), "slot")
+        written = Counter(dict(table.read_parquet(LABELLED_SCHEMA).groupBy("label").count().collect()))
+        if strays := sum(count for label, count in written.items() if label not in labels):
             raise ValueError(f"{strays} rows carry the label of none of the datasets")
         sizes = []
         for slot, (dataset, folder) in enumerate(staged.items()):
-            if slot not in written:
+            if not folder.children("part-"):
                 # Readers of an empty dataset still need a file that tells its schema.
                 folder.write_parquet(small_frame(self.spark, [], LABELLED_SCHEMA))
-            bound = upper_bounds[dataset]
-            if bound is None:
-                bound = computed.get["rows"] if written else 0
-            sizes.append((slot, dataset.name, written.get(slot, 0), bound))
+            bound = sum(computed.get.values()) if upper_bounds[dataset] is None else upper_bounds[dataset]
+            sizes.append((slot, dataset.name, written[dataset.label], bound))
         return small_frame(self.spark, sizes, "slot int, dataset string, row_count bigint, upper_bound bigint")
 
     def _check_sizes(self, datasets: Sequence[Dataset], sizes: DataFrame) -> list[Outcome]:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import clean_text
-from modsift.operators.catalogue import NEGATIVE, NEGATIVE_NAME, POSITIVE
+from modsift.operators.catalogue import DEFAULT_POSITIVES, NEGATIVE, NEGATIVE_NAME, POSITIVE
 from modsift.operators.evidence import Curation, assess_questions, legitimate_questions, resolve_tags
-from modsift.operators.skew import count_copies, hot_keys, salted_join
+from modsift.operators.labelling import training_questions
+from modsift.operators.skew import count_copies, find_hot_keys, skew_join
 from modsift.sources.scratch import materialize, small_frame
 from modsift.sources.tables import ANSWERS, QUESTIONS, TAGS, WAREHOUSE_TABLES, Table, Warehouse
 
@@ -45,14 +46,18 @@ def _table_faults(table: Table, frames: dict[Table, DataFrame]) -> DataFrame:
             F.expr(f"sum(copies) FILTER (WHERE {has_null_key}) AS null_key_rows"),
         )
     )
+    # With one foreign key, each id is down to one row by now. With two, an id can still be hot.
+    if len(foreign_keys) > 1:
+        by_keys = materialize(by_keys, "key-pairs")
+    looked_up = by_keys
     for key in foreign_keys:
         known = frames[FOREIGN_KEYS[key]].selectExpr(f"id AS {key}", f"true AS known_{key}").distinct()
-        if len(foreign_keys) == 1:
-            by_keys = by_keys.join(known, key, "left")
+        if len(foreign_keys) > 1:
+            looked_up = skew_join(looked_up, known, [key], find_hot_keys(by_keys, key), "left")
         else:
-            by_keys = salted_join(by_keys, known, [key], hot_keys(rows, key), "left")
+            looked_up = looked_up.join(known, key, "left")
     is_orphan = " OR ".join(f"({key} IS NOT NULL AND known_{key} IS NULL)" for key in foreign_keys) or "false"
-    return by_keys.selectExpr(
+    return looked_up.selectExpr(
         f"'{table.name}' AS table_name",
         "nvl(sum(row_count), 0) AS row_count",
         "nvl(sum(repeated_rows), 0) AS repeated_rows",
@@ -105,6 +110,22 @@ def label_conflicts(warehouse: Warehouse, rules: Curation = Curation()) -> DataF
     )
 
 
+def monthly_class_mix(
+    warehouse: Warehouse, allow_list: str = DEFAULT_POSITIVES, rules: Curation = Curation()
+) -> DataFrame:
+    """The training questions per month of asking, by class and by the rule that made them negatives."""
+    return (
+        training_questions(warehouse, allow_list, rules)
+        .groupBy(F.trunc(F.col("created_at").cast("date"), "month").alias("month"))
+        .agg(
+            F.expr("count_if(target = 1) AS positives"),
+            F.expr("count_if(target = 0 AND approved) AS approved_negatives"),
+            F.expr("count_if(target = 0 AND NOT approved) AS only_curated_negatives"),
+            F.expr("avg(target) AS positive_share"),
+        )
+    )
+
+
 def dataset_sizes(warehouse: Warehouse, rules: Curation = Curation()) -> DataFrame:
     """Rows, questions, empty texts and text bytes of every dataset, without expanding repeated rows."""
     reasons = _reason_counts(warehouse)

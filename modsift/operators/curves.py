@@ -97,18 +97,41 @@ def best_f1(counts: DataFrame, by: str = BUILD) -> DataFrame:
     )
 
 
-def precision_thresholds(
-    counts: DataFrame, targets: Sequence[float] = PRECISION_TARGETS, by: str = BUILD
-) -> DataFrame:
-    """The lowest threshold whose precision is strictly above each target, or null if there is none."""
-    qualifies = f"{IS_CANDIDATE} AND {PRECISION} > precision_target"
+def operating_points(counts: DataFrame, targets: Sequence[float] = PRECISION_TARGETS, by: str = BUILD) -> DataFrame:
+    """The lowest threshold whose precision is strictly above each target, and what it flags and misses.
+
+    A target that no threshold reaches has nulls.
+    """
+    # Both counts grow as the threshold falls, so their maxima belong to the lowest one.
+    qualifying = f"FILTER (WHERE {IS_CANDIDATE} AND {PRECISION} > precision_target)"
     return (
         counts.withColumn("precision_target", F.explode(F.lit(list(targets))))
         .groupBy(by, "precision_target")
-        .agg(F.expr(f"min(score) FILTER (WHERE {qualifies}) AS threshold"))
+        .agg(
+            F.expr(f"min(score) {qualifying} AS threshold"),
+            F.expr(f"max(true_positives) {qualifying} AS true_positives"),
+            F.expr(f"max(false_positives) {qualifying} AS false_positives"),
+            F.expr("max(all_positives) AS all_positives"),
+        )
+        .selectExpr(
+            by,
+            "precision_target",
+            "threshold",
+            "true_positives",
+            "false_positives",
+            "all_positives - true_positives AS false_negatives",
+            f"{PRECISION} AS precision",
+            f"{RECALL} AS recall",
+        )
     )
 
 
+def precision_thresholds(
+    counts: DataFrame, targets: Sequence[float] = PRECISION_TARGETS, by: str = BUILD
+) -> DataFrame:
+    return operating_points(counts, targets, by).select(by, "precision_target", "threshold")
+
+
 def headline_metrics(counts: DataFrame, threshold: float = OPERATING_THRESHOLD, by: str = BUILD) -> DataFrame:
     """Size, ROC AUC, log loss and best F1, with precision and recall at the operating threshold."""
     flagged = (F.col("score") > threshold).cast("int")

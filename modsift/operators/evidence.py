@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.times import moment
 from modsift.operators.questions import distinct_questions
-from modsift.operators.skew import count_copies, hot_keys, repeat_rows, salted_join
+from modsift.operators.skew import count_copies, find_hot_keys, repeat_rows, skew_join
 from modsift.sources.scratch import materialize
 from modsift.sources.tables import Warehouse
 
@@ -53,7 +53,7 @@ def _rated_pairs(answers: DataFrame, good: DataFrame) -> DataFrame:
     """Each distinct good rating of a live answer; ``copies`` counts its pairs of rating and answer rows."""
     live = count_copies(_live_answers(answers), "answer_id").withColumnRenamed("copies", "answer_copies")
     counted = count_copies(good, "question_id", "answer_id", "value")
-    return salted_join(counted, live, ["answer_id"], hot_keys(good, "answer_id")).selectExpr(
+    return skew_join(counted, live, ["answer_id"], find_hot_keys(good, "answer_id")).selectExpr(
         "question_id", "answer_id", "value", "copies * answer_copies AS copies"
     )
 
@@ -122,7 +122,7 @@ def top_rated_answers(warehouse: Warehouse, rules: Curation = Curation(), top: i
         .selectExpr("question_id", "value", "1 + better * question_copies AS rank", "question_copies", "tags")
         .where(F.col("rank") <= top)
     )
-    kept = salted_join(pairs, ranked_values, ["question_id", "value"], hot_keys(pairs, "question_id"))
+    kept = skew_join(pairs, ranked_values, ["question_id", "value"], find_hot_keys(pairs, "question_id"))
     rating = ["question_id", "answer_id", "value"]
     return repeat_rows(
         kept.selectExpr(*rating, "int(rank) AS rating_rank", "tags", "copies * question_copies AS copies"),
@@ -135,11 +135,11 @@ def _evidence(warehouse: Warehouse, rules: Curation) -> DataFrame:
     good = good_ratings(warehouse.ratings, rules.min_rating).where("question_id IS NOT NULL")
     sources = {
         "has_approval": warehouse.premoderation.where(IS_APPROVAL),
-        "has_good_answer": salted_join(
+        "has_good_answer": skew_join(
             good.select("question_id", "answer_id").distinct(),
             _live_answers(warehouse.answers).distinct(),
             ["answer_id"],
-            hot_keys(good, "answer_id"),
+            find_hot_keys(good, "answer_id"),
             "left_semi",
         ),
         "has_ordinary_tag": resolve_tags(

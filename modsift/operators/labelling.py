@@ -82,19 +82,27 @@ def merge_datasets(labelled: DataFrame) -> DataFrame:
     )
 
 
-def training_examples(
+def training_questions(
     warehouse: Warehouse, allow_list: str = DEFAULT_POSITIVES, rules: Curation = Curation()
 ) -> DataFrame:
-    """``merge_datasets`` of the two exports, straight from the warehouse with one shuffle of the text."""
+    """The rows of ``assess_questions`` that either export selects, with their ``target``; 1 wins."""
     positives = warehouse.reasons.where(is_listed(allow_list)).select("question_id").distinct()
     return (
         assess_questions(warehouse, rules)
         .join(positives.withColumn("target", F.lit(1)), "question_id", "left")
         .where("target = 1 OR legitimate")
-        .select(F.col("question_id").alias("row_id"), question_text(), F.expr("nvl(target, 0) AS target"))
+        .fillna({"target": 0})
     )
 
 
+def training_examples(
+    warehouse: Warehouse, allow_list: str = DEFAULT_POSITIVES, rules: Curation = Curation()
+) -> DataFrame:
+    """``merge_datasets`` of the two exports, straight from the warehouse with one shuffle of the text."""
+    selected = training_questions(warehouse, allow_list, rules)
+    return selected.select(F.col("question_id").alias("row_id"), question_text(), "target")
+
+
 def examples_for_reasons(
     warehouse: Warehouse, reasons: Sequence[str], rules: Curation = Curation()
 ) -> DataFrame:
@@ -119,13 +127,10 @@ def moderation_labels(
     deletions = reasons.where(is_listed(allow_list)).select("question_id", F.lit(1).alias("target"))
     approvals = premoderation.where(IS_APPROVAL).select("question_id", F.lit(0).alias("target"))
     return (
-        strongest_label(deletions.unionByName(approvals))
+        deletions.unionByName(approvals)
+        .groupBy("question_id")
+        .agg(F.max("target").alias("target"))
         .join(distinct_questions(questions), "question_id")
         .where(f"target = 1 OR {IS_LIVE}")
         .select("question_id", "target")
     )
-
-
-def strongest_label(labels: DataFrame) -> DataFrame:
-    """One ``target`` per question; an approval never undoes a deletion."""
-    return labels.groupBy("question_id").agg(F.max("target").alias("target"))

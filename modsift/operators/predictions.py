@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.scores import OPERATING_THRESHOLD, is_labelled, is_probability, predicted_class
+from modsift.operators.skew import find_hot_keys, skew_join
 
 
-def attach_predictions(scores: DataFrame, examples: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
-    """Every score of a known example, matched by ``row_id``, with its class ``y_pred``.
+def _with_examples(scores: DataFrame, examples: DataFrame) -> DataFrame:
+    return skew_join(scores, examples, ["row_id"], find_hot_keys(scores, "row_id"))
 
-    Both sides come straight from a scan, so Spark splits the partition of a much-scored example.
-    """
-    return scores.join(examples, "row_id").withColumn("y_pred", predicted_class(threshold=threshold))
+
+def attach_predictions(scores: DataFrame, examples: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
+    """Every score of a known example, matched by ``row_id`` and never by position, with its class ``y_pred``."""
+    return _with_examples(scores, examples).withColumn("y_pred", predicted_class(threshold=threshold))
 
 
 def scored_rows(scores: DataFrame, examples: DataFrame) -> DataFrame:
     """The rows that metrics count: valid scores of labelled examples, repeats included."""
-    return scores.where(is_probability()).join(examples.where(is_labelled()), "row_id")
+    return _with_examples(scores.where(is_probability()), examples.where(is_labelled()))
 
 
 def misclassified(scored: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
@@ -30,7 +32,7 @@ def misclassified(scored: DataFrame, threshold: float = OPERATING_THRESHOLD) ->
 
 
 def daily_confusion(scored: DataFrame, threshold: float = OPERATING_THRESHOLD) -> DataFrame:
-    """The four confusion counts per build and calendar date, of a table or of a stream."""
+    """The four confusion counts per build and calendar date."""
     cells = {"true_positives": (1, 1), "false_positives": (0, 1), "false_negatives": (1, 0), "true_negatives": (0, 0)}
     return (
         scored.where("scored_at IS NOT NULL")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import tokens, word_count
-from modsift.operators.vocabulary import MAX_FEATURES, Vocabulary, is_model_id
+from modsift.operators.vocabulary import MAX_FEATURES, Vocabulary, is_model_id, token_counts
 from modsift.sources.scratch import materialize, small_frame
 
 CANDIDATE_LENGTHS = (10, 25, 50, 100, 200)
 LENGTH_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
-TOKEN_STATUSES = ("kept", "beyond_limit", "unknown")
+KEPT, BEYOND_LIMIT, UNKNOWN = 1, 2, 3
+TOKEN_STATUSES = {KEPT: "kept", BEYOND_LIMIT: "beyond_limit", UNKNOWN: "unknown"}
 
 
 def describe_lengths(examples: DataFrame) -> DataFrame:
@@ -68,24 +69,33 @@ def length_coverage(
 
 
 def vocabulary_coverage(examples: DataFrame, tokenizer: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
-    """How many of the texts' tokens a tokenizer keeps, knows under too high an id, or doesn't know."""
-    kept, beyond_limit, unknown = TOKEN_STATUSES
-    status = F.when(is_model_id(max_features), kept).when(F.isnull("token_id"), unknown).otherwise(beyond_limit)
-    counts = (
-        examples.select("row_id", F.explode(tokens("question_text")).alias("token"))
-        .join(tokenizer, "token", "left")
-        .groupBy(status.alias("status"))
-        .agg(
-            F.count_distinct("token").alias("distinct_tokens"),
-            F.count("*").alias("occurrences"),
-            F.count_distinct("row_id").alias("examples"),
-        )
+    """How many of the texts' tokens a tokenizer keeps, knows under too high an id, or doesn't know.
+
+    Tokens are counted before they meet the tokenizer. Examples are counted without a shuffle, by
+    encoding them with the tokens' status codes in place of their ids.
+    """
+    codes = tokenizer.select("token", F.when(is_model_id(max_features), KEPT).otherwise(BEYOND_LIMIT).alias("token_id"))
+    by_token = (
+        token_counts(examples)
+        .join(codes, "token", "left")
+        .groupBy(F.expr(f"nvl(token_id, {UNKNOWN}) AS code"))
+        .agg(F.count("*").alias("distinct_tokens"), F.sum("count").alias("occurrences"))
+    )
+    unknown = F.when(F.size("token_ids") < F.size(tokens("question_text")), UNKNOWN)
+    by_example = (
+        Vocabulary(codes)
+        .encode(examples)
+        .select(F.explode(F.array_append(F.array_distinct("token_ids"), unknown)).alias("code"))
+        .groupBy("code")
+        .agg(F.count("*").alias("examples"))
     )
     return (
-        small_frame(examples.sparkSession, zip(TOKEN_STATUSES), "status string")
-        .join(counts, "status", "left")
+        small_frame(examples.sparkSession, TOKEN_STATUSES.items(), "code int, status string")
+        .join(by_token, "code", "left")
+        .join(by_example, "code", "left")
         .fillna(0)
         .withColumn("share", F.expr("try_divide(occurrences, sum(occurrences) OVER ())"))
+        .drop("code")
     )
 
 

@@ -1,18 +1,19 @@
 """Building blocks for tables in which one key, or one group of copies, holds a large share of the rows.
 
 Operators first collapse equal rows into a count, so that joins and text cleaning see each once.
-``salted_join`` covers keys that stay hot after that, and ``repeat_rows`` restores the copies.
+``skew_join`` covers keys that stay hot after that, and ``repeat_rows`` restores the copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 200_000
-MAX_SALTS = 8192
+HOT_KEY_ROWS = 50_000
+SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 10_000
 COPIES_PER_CHUNK = 5_000
 
@@ -37,36 +38,34 @@ def repeat_rows(counted: DataFrame, keys: Sequence[str], chunk: int = COPIES_PER
     )
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys with too many rows for one task, and the number of ``salts`` to spread each over.
+class HotKeys(NamedTuple):
+    """The values of an id ``column`` that have too many rows to meet in one task."""
 
-    Only the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast. Any other key holds less
-    than one in ``MAX_HOT_KEYS`` rows and is joined whole.
+    column: str
+    values: Sequence[int]
+
+
+def find_hot_keys(rows: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    """The ids with about ``min_rows`` rows or more, estimated from a thin sample of the id column.
+
+    The estimate decides only which way a row takes through ``skew_join``; every row is joined either
+    way. At most the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast.
     """
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS salts")
-    )
+    hits = min(SAMPLED_ROWS_PER_HOT_KEY, min_rows)
+    counts = rows.select(column).dropna().sample(hits / min_rows, seed=0).groupBy(column).count()
+    largest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return HotKeys(column, [row[column] for row in largest])
 
 
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Join distinct ``facts`` to a ``lookup`` with one row per key, spreading the keys from ``hot_keys``.
+def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
+    """An inner, left or semi join to a ``lookup`` with one row per key, split by the ``hot`` keys.
 
-    The result is that of a plain inner, left or semi join. A fact's salt is a hash of its values, so
-    a repeated task sends every row where the lost one did.
+    Their facts stay spread as they are and meet a broadcast of their few lookup rows; only the other
+    facts are shuffled. Facts without a key go the first way too, as they would all hash to one task.
     """
-    hot_key = hot.columns[0]
-    salts = F.coalesce("salts", F.lit(1))
-    spread = facts.join(F.broadcast(hot), hot_key, "left").select(
-        *facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("salt")
-    )
-    replicated = lookup.join(F.broadcast(hot), hot_key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
-    return spread.join(replicated, [*on, "salt"], how).drop("salt")
+    if not hot.values and how != "left":
+        return facts.join(lookup, list(on), how)
+    is_listed = f"{hot.column} IN ({', '.join(map(str, hot.values))})" if hot.values else "false"
+    is_hot = F.expr(f"{hot.column} IS NULL OR {is_listed}")
+    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_listed)), list(on), how)
+    return in_place.unionByName(facts.where(~is_hot).join(lookup, list(on), how))

@@ -84,6 +84,22 @@ def label_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return audits.label_conflicts(Warehouse(spark, tables))
 
 
+MONTHLY_CLASS_MIX_SQL = with_terms("""
+    SELECT date_trunc('month', created_at)::DATE AS month, count(*) FILTER (deleted) AS positives,
+        count(*) FILTER (approved AND NOT deleted) AS approved_negatives,
+        count(*) - positives - approved_negatives AS only_curated_negatives, positives / count(*) AS positive_share
+    FROM assessed JOIN (
+        SELECT DISTINCT id, created_at,
+            EXISTS (FROM deletions d WHERE d.question_id = id AND lower(reason) = 'contact-request') AS deleted
+        FROM ask_question) ON id = question_id
+    WHERE deleted OR legitimate GROUP BY month""")
+
+
+def monthly_class_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Show the class mix month by month. Only negatives have a cut-off, so a model may learn a text's age."""
+    return audits.monthly_class_mix(Warehouse(spark, tables))
+
+
 DATASET_SIZE_STATS_SQL = with_terms("""
     SELECT if(reason IS NULL, 'negative', 'positive') AS kind, coalesce(reason, 'notdeleted') AS dataset,
         count(*) AS row_count, count(DISTINCT question_id) AS questions,

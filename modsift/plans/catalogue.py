@@ -76,3 +76,17 @@ def size_gate_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     warehouse = Warehouse(spark, tables)
     sizes = size_gate.positive_sizes(warehouse.questions, warehouse.reasons)
     return size_gate.size_verdicts(sizes, read_table(spark, tables, LEDGER)).drop("last_export_at")
+
+
+EXPLAIN_DATASET_SIZES_SQL = with_terms("""
+    SELECT reason AS dataset, count(*) AS upper_bound, count(*) - count(question_id) AS lost_without_id,
+        count(question_id) FILTER (matches = 0) AS lost_without_question,
+        sum(greatest(matches - 1, 0))::BIGINT AS added_by_copies, sum(matches)::BIGINT AS row_count
+    FROM (SELECT *, (SELECT count(*) FROM ask_question WHERE id = question_id) AS matches FROM deletions)
+    GROUP BY reason""")
+
+
+def explain_dataset_sizes(spark: SparkSession, tables: str) -> DataFrame:
+    """Show the rows that each positive dataset loses and gains; the size check sees only their balance."""
+    warehouse = Warehouse(spark, tables)
+    return size_gate.size_accounts(warehouse.questions, warehouse.reasons)

@@ -144,6 +144,21 @@ def precision_thresholds(spark: SparkSession, tables: str) -> DataFrame:
     return write_thresholds(_scored(spark, tables), scratch_folder(spark, "thresholds"))
 
 
+THRESHOLD_TRADE_OFFS_SQL = with_terms(f"""
+    SELECT build_number, precision_target, threshold,
+        sum(target * (score >= threshold)::INT)::BIGINT AS true_positives,
+        sum((1 - target) * (score >= threshold)::INT)::BIGINT AS false_positives,
+        sum(target * (score < threshold)::INT)::BIGINT AS false_negatives,
+        true_positives / (true_positives + false_positives) AS precision, true_positives / sum(target) AS recall
+    FROM ({PRECISION_THRESHOLDS_SQL}) JOIN scored USING (build_number)
+    GROUP BY build_number, precision_target, threshold""")
+
+
+def threshold_trade_offs(spark: SparkSession, tables: str) -> DataFrame:
+    """Show what each saved precision threshold costs: the questions it flags wrongly, and those it misses."""
+    return curves.operating_points(curves.sweep_thresholds(_scored(spark, tables)))
+
+
 EVALUATION_REPORT_SQL = with_terms(f"""
     SELECT build_number, scored_rows, logged - scored_rows AS skipped_rows, positives, roc_auc, log_loss,
         f1 AS best_f1, decisions.precision, decisions.recall

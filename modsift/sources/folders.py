@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 RUN_ID = uuid.uuid4().hex
+MARKER_PREFIX = "_made-by-"
 RETIRED = "_retired"
 
 
@@ -86,7 +87,7 @@ class Folder:
 
     @property
     def _marker(self) -> Folder:
-        return self / f"_made-by-{RUN_ID}"
+        return self / f"{MARKER_PREFIX}{RUN_ID}"
 
     def made_by_this_run(self) -> bool:
         return self._marker.exists()
@@ -140,8 +141,11 @@ Location = str | PathLike | Folder
 def replacing(target: Folder) -> Iterator[Folder]:
     """Yield an empty draft folder that takes ``target``'s place once the block has succeeded.
 
-    Readers never see half an output, and a failed job leaves the previous output as it was.
+    Readers never see half an output, and a failed job leaves the previous output as it was. A target
+    that holds anything but an earlier output is refused, as its path was probably given by mistake.
     """
+    if not target.children(MARKER_PREFIX) and target.children():
+        raise FileExistsError(f"{target} is not empty and is not the output of an earlier job")
     parent = target.parent
     previous = parent / f"_previous-{target.name}"
     settle_replacement(target, previous)

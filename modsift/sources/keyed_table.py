@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from modsift.sources.folders import Folder, Location, replace_table
 from modsift.sources.scratch import small_frame
@@ -16,32 +15,34 @@ STATE_PREFIX = "state-"
 class KeyedTable:
     """One row per key, stored as numbered states of which the highest counts.
 
+    ``combine`` is the aggregate, such as ``max`` or ``sum``, that merges a new value with a stored one.
     A state appears by one rename once it is complete, so a stopped upsert leaves the previous one
     readable. There is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: Location, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: Location, schema: str, keys: Sequence[str], combine: Callable[[str], Column]
+    ):
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = list(keys)
+        self.combine = combine
 
-    def read(self) -> DataFrame:
+    def upserts_done(self) -> int:
         states = self.folder.children(STATE_PREFIX)
-        if not states:
-            return small_frame(self.folder.spark, [], self.schema)
-        return states[-1].read_parquet(self.schema)
+        return int(states[-1].name.removeprefix(STATE_PREFIX)) if states else 0
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, which are unique by key, in place of any stored rows with their keys."""
-        both = self.read().withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        values = (F.max_by(column, "is_new").alias(column) for column in rows.columns if column not in self.keys)
-        self.store(both.groupBy(self.keys).agg(*values))
+    def read(self) -> DataFrame:
+        done = self.upserts_done()
+        return self._state(done).read_parquet(self.schema) if done else small_frame(self.folder.spark, [], self.schema)
 
-    def store(self, rows: DataFrame) -> None:
-        """Make the rows the table's next state. The state before it stays for readers still at work."""
-        states = self.folder.children(STATE_PREFIX)
-        number = int(states[-1].name.removeprefix(STATE_PREFIX)) + 1 if states else 1
-        replace_table(rows, self.folder / f"{STATE_PREFIX}{number:010d}")
-        for outdated in states[-2:-1]:
-            if outdated.made_by_this_run():
-                outdated.discard()
+    def upsert(self, rows: DataFrame) -> None:
+        """Write the next state. The one before it stays for readers that are still at work."""
+        done, both = self.upserts_done(), self.read().unionByName(rows)
+        values = (self.combine(column).alias(column) for column in both.columns if column not in self.keys)
+        replace_table(both.groupBy(self.keys).agg(*values), self._state(done + 1))
+        if self._state(done - 1).made_by_this_run():
+            self._state(done - 1).discard()
+
+    def _state(self, number: int) -> Folder:
+        return self.folder / f"{STATE_PREFIX}{number:010d}"

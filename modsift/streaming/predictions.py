@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modsift.functions.scores import OPERATING_THRESHOLD, predicted_class
 from modsift.functions.sequences import Padding
 from modsift.models.bundle import Bundle
+from modsift.operators.partitioning import prefilter
 from modsift.operators.predictions import daily_confusion, scored_rows
 from modsift.operators.questions import question_text
 from modsift.operators.vocabulary import Vocabulary
@@ -54,7 +55,7 @@ def stream_scores(
 
 
 def confusion_table(spark: SparkSession, path: Location) -> KeyedTable:
-    return KeyedTable(spark, path, CONFUSION_SCHEMA, ["build_number", "score_date"])
+    return KeyedTable(spark, path, CONFUSION_SCHEMA, ["build_number", "score_date"], F.sum)
 
 
 def stream_confusion(
@@ -66,12 +67,14 @@ def stream_confusion(
 ) -> StreamingQuery:
     """Keep each build's daily confusion counts current from arriving prediction logs.
 
-    The state is four counters per build and day. A batch upserts the new totals of the days it
-    touched rather than increments, so replaying it changes nothing.
+    A batch adds its counts to the days it touches, however long ago they are. The table knows how many
+    batches it holds, so one that is replayed after a stop is not added twice.
     """
 
-    def upsert(totals: DataFrame, batch_id: int) -> None:
-        confusion_table(totals.sparkSession, output).upsert(totals)
+    def upsert(scores: DataFrame, batch_id: int) -> None:
+        table = confusion_table(scores.sparkSession, output)
+        if batch_id >= table.upserts_done():
+            concerned = prefilter(scores)(examples, "row_id", "row_id")
+            table.upsert(daily_confusion(scored_rows(scores, concerned), threshold))
 
-    scored = scored_rows(runner.read(examples.sparkSession, inbox, SCORES), examples)
-    return runner.start(daily_confusion(scored, threshold).writeStream.outputMode("update").foreachBatch(upsert))
+    return runner.start(runner.read(examples.sparkSession, inbox, SCORES).writeStream.foreachBatch(upsert))

@@ -12,11 +12,14 @@ from tests.samples import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it gains.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "modsift tests",
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

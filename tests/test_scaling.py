@@ -7,12 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from modsift.operators import evidence, labelling, predictions
+from modsift.operators import evidence, labelling
 from modsift.operators.partitioning import prefilter
-from modsift.operators.skew import hot_keys, repeat_rows, salted_join
-from modsift.plans import audits, catalogue, encoding, evaluation, examples, models
+from modsift.operators.skew import find_hot_keys, repeat_rows, skew_join
+from modsift.plans import audits, catalogue, encoding, evaluation, examples, models, selection
 from modsift.sources.scratch import small_frame
 from modsift.sources.tables import Warehouse
+from tests.compare import assert_matches_sql
 from tests.samples import tuples, values
 
 AS_IF_LARGE = {
@@ -78,12 +79,30 @@ def test_splitting_encoding_and_scoring_shuffle_nothing(spark, small_tables, pla
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_salted_join_equals_the_plain_one_but_spreads_the_hot_key(spark, settings, how):
+def test_a_skew_join_equals_the_plain_one_but_leaves_the_hot_key_spread(spark, settings, how):
     settings(AS_IF_LARGE)
     facts, lookup = with_hot_key(spark, "key"), spark.range(900).selectExpr("id AS key", "-id AS found")
-    salted = salted_join(facts, lookup, ["key"], hot_keys(facts, "key", rows_per_salt=100), how)
-    assert tuples(salted) == tuples(facts.join(lookup, "key", how))
-    assert largest_task_share(salted) < 0.12 < 0.33 < largest_task_share(facts.join(lookup, "key", how))
+    hot = find_hot_keys(facts, "key", min_rows=1000)
+    assert hot.values == [0]
+    split, plain = skew_join(facts, lookup, ["key"], hot, how), facts.join(lookup, "key", how)
+    assert tuples(split) == tuples(plain)
+    assert largest_task_share(split) < 0.12 < 0.33 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (audits.validate_warehouse_tables, audits.VALIDATE_WAREHOUSE_TABLES_SQL),
+        (audits.negative_selection_funnel, audits.NEGATIVE_SELECTION_FUNNEL_SQL),
+        (selection.top_rated_answers, selection.TOP_RATED_ANSWERS_SQL),
+        (evaluation.attach_predictions, evaluation.ATTACH_PREDICTIONS_SQL),
+    ],
+    ids=["validation", "funnel", "ranking", "predictions"],
+)
+def test_results_stay_whole_when_keys_count_as_hot(spark, settings, monkeypatch, awkward_tables, query, statement):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(find_hot_keys, "__defaults__", (5,))
+    assert_matches_sql(query(spark, awkward_tables), statement, awkward_tables)
 
 
 def test_a_large_group_of_copies_expands_in_many_tasks(spark, settings):
@@ -94,7 +113,7 @@ def test_a_large_group_of_copies_expands_in_many_tasks(spark, settings):
     assert largest_task_share(repeated) < 0.12
 
 
-def test_spark_can_split_the_hot_partitions_of_joins_between_scans(spark, settings, plan_of):
+def test_spark_splits_a_popular_tag_if_the_tags_are_too_many_to_broadcast(spark, settings, plan_of):
     settings(AS_IF_LARGE)
     settings(
         {
@@ -105,11 +124,9 @@ def test_spark_can_split_the_hot_partitions_of_joins_between_scans(spark, settin
         }
     )
     links = with_hot_key(spark, "tag_id").withColumnRenamed("serial", "question_id")
-    scores = with_hot_key(spark, "row_id").withColumn("score", F.col("serial") / 30_000)
-    known = spark.range(1000).selectExpr("id", "string(id) AS normalized_tag", "id AS row_id", "id % 2 AS target")
-    for joined in (evidence.resolve_tags(links, known), predictions.scored_rows(scores, known)):
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
+    joined = evidence.resolve_tags(links, spark.range(1000).selectExpr("id", "string(id) AS normalized_tag"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_ids_are_broadcast_only_while_they_are_few(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.times import moment
 from modsift.operators.size_gate import latest_exports, own_exports
+from modsift.sources import folders
 from modsift.sources.examples_csv import (
     MalformedRecordsError,
     parse_examples_csv,
@@ -116,13 +117,13 @@ def test_a_ledger_keeps_every_row_intact(spark, ledger):
     assert values(latest_exports(own_exports(ledger.read())), "count") == [1, 2**40]
 
 
-def test_upserts_replace_by_key_and_a_failed_one_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path / "table", "key int, value string", ["key"])
-    for rows in ([(1, "a"), (2, "b")], [(2, None), (3, "c")], [(3, "d")]):
+def test_upserts_combine_by_key_and_a_failed_one_changes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", "key string, total bigint", ["key"], F.sum)
+    for rows in ([("a", 1), ("b", 2)], [("b", 10), ("c", 3)], [("c", 20)]):
         table.upsert(small_frame(spark, rows, table.schema))
     with pytest.raises(PySparkException):
-        table.upsert(failing(small_frame(spark, [(1, "lost")], table.schema)))
-    assert tuples(table.read()) == [(1, "a"), (2, None), (3, "d")]
+        table.upsert(failing(small_frame(spark, [("a", 100)], table.schema)))
+    assert tuples(table.read()) == [("a", 1), ("b", 12), ("c", 23)]
     assert [state.name for state in table.folder.children()] == ["state-0000000002", "state-0000000003"]
 
 
@@ -135,11 +136,18 @@ def test_replacing_a_table_of_this_run_leaves_nothing_behind(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["table[1]"]
 
 
-def test_a_folder_that_this_run_did_not_make_is_never_deleted(spark, tmp_path):
-    (tmp_path / "table").mkdir()
-    (tmp_path / "table" / "notes.txt").write_text("precious")
-    replace_table(spark.range(2), tmp_path / "table")
-    assert [path.read_text() for path in tmp_path.glob("_retired/*/notes.txt")] == ["precious"]
+def test_another_runs_output_is_replaced_but_never_deleted(spark, tmp_path, monkeypatch):
+    replace_table(spark.range(5), tmp_path / "table")
+    monkeypatch.setattr(folders, "RUN_ID", "another-run")
+    assert replace_table(spark.range(2), tmp_path / "table").count() == 2
+    assert [spark.read.parquet(str(path)).count() for path in tmp_path.glob("_retired/*")] == [5]
+
+
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("precious")
+    with pytest.raises(FileExistsError, match="not the output of an earlier job"):
+        replace_table(spark.range(2), tmp_path)
+    assert (tmp_path / "notes.txt").read_text() == "precious"
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
