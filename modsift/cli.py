@@ -30,7 +30,8 @@ from modsift.session import build_session
 from modsift.sources.examples_csv import read_examples_csv
 from modsift.sources.folders import replace_table
 from modsift.sources.ledger import JdbcLedger, ParquetLedger
-from modsift.sources.tables import EXAMPLES, SCORES, TOKENIZER, WORD_VECTORS, Warehouse, read_parquet
+from modsift.sources.tables import EXAMPLES, SCORES, WORD_VECTORS, Warehouse, read_parquet
+from modsift.sources.tokenizers import read_tokenizer
 from modsift.streaming import datasets, predictions
 from modsift.streaming.runner import StreamRunner
 
@@ -63,7 +64,7 @@ def _options() -> dict[str, dict]:
         "stop-tags": {"default": Curation.stop_tags, "nargs": "*", "help": "replaces the built-in stop list"},
         "examples": {"help": "file or folder of labelled examples"},
         "format": {"default": "parquet", "choices": ("parquet", "csv"), "help": "format of the examples"},
-        "tokenizer": {"help": "Parquet table of token, token_id and count"},
+        "tokenizer": {"help": "Parquet table of token, token_id and count, or a Keras tokenizer's .json file"},
         "vectors": {"help": "Parquet table of token_id and vector"},
         "method": {"default": Method.TOKEN_COUNTS.value, "choices": [method.value for method in Method]},
         "max-features": {"default": MAX_FEATURES, "type": int, "help": "vocabulary size, padding included"},
@@ -131,13 +132,13 @@ def _padding(args: Namespace) -> Padding:
 
 
 def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
-    return Vocabulary(read_parquet(spark, args.tokenizer, TOKENIZER), args.max_features)
+    return Vocabulary(read_tokenizer(spark, args.tokenizer), args.max_features)
 
 
 def _recipe(spark: SparkSession, args: Namespace) -> Recipe:
     return Recipe(
         Method(args.method),
-        read_parquet(spark, args.tokenizer, TOKENIZER) if args.tokenizer else None,
+        read_tokenizer(spark, args.tokenizer) if args.tokenizer else None,
         read_parquet(spark, args.vectors, WORD_VECTORS) if args.vectors else None,
         _padding(args),
         Schedule(max_epochs=args.epochs, workers=args.workers),
@@ -207,7 +208,7 @@ def prepare_sets(spark: SparkSession, args: Namespace) -> None:
 @command("refit-vocabulary", "examples format tokenizer vectors output max-features dimension")
 def refit_vocabulary(spark: SparkSession, args: Namespace) -> None:
     """Fit a new vocabulary and carry the word vectors over to its ids."""
-    tokenizer, vectors = read_parquet(spark, args.tokenizer, TOKENIZER), read_parquet(spark, args.vectors, WORD_VECTORS)
+    tokenizer, vectors = read_tokenizer(spark, args.tokenizer), read_parquet(spark, args.vectors, WORD_VECTORS)
     examples = _examples(spark, args)
     features.refit_embeddings(examples, tokenizer, vectors, args.output, args.max_features, args.dimension)
 
@@ -252,15 +253,16 @@ def score(spark: SparkSession, args: Namespace) -> DataFrame:
 @command("stream-positives", f"warehouse inbox positives {STREAMING}")
 def stream_positives(spark: SparkSession, args: Namespace) -> None:
     """Grow the positive dataset from arriving deletion reasons."""
-    warehouse = Warehouse(spark, args.warehouse)
-    datasets.stream_positives(warehouse, args.inbox, args.output, _runner(args), args.positives).awaitTermination()
+    datasets.stream_positives(
+        spark, args.warehouse, args.inbox, args.output, _runner(args), args.positives
+    ).awaitTermination()
 
 
 @command("stream-negatives", f"warehouse approvals ratings {CURATION} {STREAMING}")
 def stream_negatives(spark: SparkSession, args: Namespace) -> None:
     """Grow the negative dataset from arriving approvals and ratings."""
     datasets.stream_negatives(
-        Warehouse(spark, args.warehouse), args.approvals, args.ratings, args.output, _runner(args), _curation(args)
+        spark, args.warehouse, args.approvals, args.ratings, args.output, _runner(args), _curation(args)
     ).awaitTermination()
 
 

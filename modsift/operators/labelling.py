@@ -19,7 +19,7 @@ from modsift.operators.evidence import (
     assess_questions,
     legitimate_questions,
 )
-from modsift.operators.partitioning import prefilter
+from modsift.operators.partitioning import Prefilter
 from modsift.operators.questions import cleaned_columns, distinct_questions, question_text
 from modsift.operators.skew import count_copies, repeat_rows
 from modsift.sources.scratch import small_frame
@@ -33,7 +33,7 @@ def label_questions(questions: DataFrame, labels: DataFrame) -> DataFrame:
 
     Repeats on both sides multiply, but they cross the join as counts and expand only at the end.
     """
-    questions = prefilter(labels)(questions, "id", "question_id")
+    questions = Prefilter(labels).apply(questions, "id", among="question_id")
     texts = questions.groupBy(F.col("id").alias("question_id")).agg(
         F.first("title").alias("title"), F.first("body").alias("body"), F.count("*").alias("question_copies")
     )

@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_IDS = 5_000_000
 
 
-def prefilter(wanted: DataFrame, max_ids: int = MAX_BROADCAST_IDS) -> Callable[[DataFrame, str, str], DataFrame]:
-    """A function ``(table, column, wanted_column)`` that drops the rows a join with ``wanted`` would drop.
+class Prefilter:
+    """Cuts large tables down to the ids in ``wanted`` at their scan, before anything is shuffled.
 
-    While ``wanted`` has at most ``max_ids`` rows, its ids are broadcast and a large table is cut down at
-    its scan, before anything is shuffled. Beyond that tables pass unchanged, so the caller still joins.
+    The ids are broadcast only if ``wanted`` has at most ``max_ids`` rows. Otherwise tables pass
+    unchanged, so callers must still join them to ``wanted``.
     """
-    is_small = wanted.count() <= max_ids
 
-    def narrow(table: DataFrame, column: str, wanted_column: str) -> DataFrame:
-        if not is_small:
-            return table
-        ids = F.broadcast(wanted.select(F.col(wanted_column).alias("wanted_id")))
-        return table.join(ids, F.col(column) == F.col("wanted_id"), "left_semi")
+    def __init__(self, wanted: DataFrame, max_ids: int = MAX_BROADCAST_IDS):
+        self._wanted = wanted
+        self._is_small = wanted.count() <= max_ids
 
-    return narrow
+    def apply(self, table: DataFrame, column: str, among: str | None = None) -> DataFrame:
+        """Keep the rows whose ``column`` occurs in the wanted column of that name, or of the name ``among``."""
+        if not self._is_small:
+            return table
+        ids = self._wanted.select(F.col(among or column).alias("wanted_id"))
+        return table.join(F.broadcast(ids), F.col(column) == F.col("wanted_id"), "left_semi")
 
 
 def across_cores(scanned: DataFrame, key: str) -> DataFrame:

@@ -6,9 +6,11 @@ Operators first collapse equal rows into a count, so that joins and text cleanin
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null id within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step, and would send all copies of a row to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def repeat_rows(counted: DataFrame, keys: Sequence[str], chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Emit every row ``copies`` times, which is at least once.
 

@@ -1,6 +1,7 @@
 """Growing the labelled datasets as moderation decisions and ratings arrive.
 
-Each batch runs the batch export's own operators, so the stream ends up with the same rows.
+Each batch runs the batch export's own operators, so the stream ends up with the same rows. It opens
+the warehouse anew, to see what was loaded since, and shuffles only the rows that concern it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from modsift.operators.catalogue import DEFAULT_POSITIVES, is_listed
 from modsift.operators.evidence import IS_APPROVAL, Curation, good_ratings, legitimate_questions
 from modsift.operators.labelling import LABELLED_SCHEMA, as_negatives, positive_dataset
-from modsift.operators.partitioning import prefilter
+from modsift.operators.partitioning import Prefilter
 from modsift.sources.folders import Folder, Location, replace_table
 from modsift.sources.scratch import small_frame
 from modsift.sources.tables import PREMODERATION, RATINGS, REASONS, Warehouse
@@ -35,21 +36,26 @@ def _commit_batch(rows: DataFrame, output: Location, batch_id: int) -> None:
 
 
 def stream_positives(
-    warehouse: Warehouse, inbox: Location, output: Location, runner: StreamRunner, allow_list: str = DEFAULT_POSITIVES
+    spark: SparkSession,
+    warehouse_root: Location,
+    inbox: Location,
+    output: Location,
+    runner: StreamRunner,
+    allow_list: str = DEFAULT_POSITIVES,
 ) -> StreamingQuery:
     """Append the labelled questions of the reason files that arrive in ``inbox``."""
 
     def append(reasons: DataFrame, batch_id: int) -> None:
-        # The warehouse is opened anew, so that a batch sees the questions loaded since the last one.
-        questions = Warehouse(reasons.sparkSession, warehouse.root).questions
+        questions = Warehouse(reasons.sparkSession, warehouse_root).questions
         _commit_batch(positive_dataset(questions, reasons).hint("rebalance"), output, batch_id)
 
-    arriving = runner.read(warehouse.spark, inbox, REASONS).where(is_listed(allow_list))
+    arriving = runner.read(spark, inbox, REASONS).where(is_listed(allow_list))
     return runner.start(arriving.writeStream.foreachBatch(append))
 
 
 def stream_negatives(
-    warehouse: Warehouse,
+    spark: SparkSession,
+    warehouse_root: Location,
     approval_inbox: Location,
     rating_inbox: Location,
     output: Location,
@@ -63,19 +69,19 @@ def stream_negatives(
     """
 
     def merge(evidence: DataFrame, batch_id: int) -> None:
-        resting, narrow = Warehouse(evidence.sparkSession, warehouse.root), prefilter(evidence)
+        resting, in_batch = Warehouse(evidence.sparkSession, warehouse_root), Prefilter(evidence)
         concerned = resting.replace(
             premoderation=evidence,
             ratings=evidence,
-            questions=narrow(resting.questions, "id", "question_id"),
-            question_tags=narrow(resting.question_tags, "question_id", "question_id"),
-            answers=narrow(resting.answers, "id", "answer_id"),
+            questions=in_batch.apply(resting.questions, "id", among="question_id"),
+            question_tags=in_batch.apply(resting.question_tags, "question_id"),
+            answers=in_batch.apply(resting.answers, "id", among="answer_id"),
         )
-        stored = narrow(read_streamed_dataset(resting.spark, output), "question_id", "question_id")
+        stored = in_batch.apply(read_streamed_dataset(resting.spark, output), "question_id")
         new = legitimate_questions(concerned, rules).join(stored, "question_id", "left_anti")
         _commit_batch(as_negatives(new), output, batch_id)
 
-    approvals = runner.read(warehouse.spark, approval_inbox, PREMODERATION).where(IS_APPROVAL)
-    ratings = good_ratings(runner.read(warehouse.spark, rating_inbox, RATINGS), rules.min_rating)
+    approvals = runner.read(spark, approval_inbox, PREMODERATION).where(IS_APPROVAL)
+    ratings = good_ratings(runner.read(spark, rating_inbox, RATINGS), rules.min_rating)
     arriving = approvals.unionByName(ratings, allowMissingColumns=True).drop("created_at")
     return runner.start(arriving.writeStream.foreachBatch(merge))

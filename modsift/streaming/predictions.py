@@ -1,7 +1,7 @@
 """Encoding and scoring questions as they arrive, and monitoring the deployed models.
 
 A copy of a question may arrive months late, so there is no watermark: the state is the set of ids
-seen, spread over the cluster by id. Copies are dropped after encoding, so text is never shuffled.
+seen, spread over the cluster by id. Rows meet that state after encoding, so text is never shuffled.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from modsift.functions.scores import OPERATING_THRESHOLD, predicted_class
 from modsift.functions.sequences import Padding
 from modsift.models.bundle import Bundle
-from modsift.operators.partitioning import prefilter
+from modsift.operators.partitioning import Prefilter
 from modsift.operators.predictions import daily_confusion, scored_rows
 from modsift.operators.questions import question_text
+from modsift.operators.skew import thin_copies
 from modsift.operators.vocabulary import Vocabulary
 from modsift.sources.folders import Location
 from modsift.sources.keyed_table import KeyedTable
@@ -29,7 +30,8 @@ CONFUSION_SCHEMA = (
 
 
 def _arriving_texts(spark: SparkSession, inbox: Location, runner: StreamRunner) -> DataFrame:
-    return runner.read(spark, inbox, QUESTIONS).select(F.col("id").alias("question_id"), question_text())
+    questions = runner.read(spark, inbox, QUESTIONS).select(F.col("id").alias("question_id"), "title", "body")
+    return thin_copies(questions, "question_id").select("question_id", question_text())
 
 
 def stream_sequences(
@@ -74,7 +76,7 @@ def stream_confusion(
     def upsert(scores: DataFrame, batch_id: int) -> None:
         table = confusion_table(scores.sparkSession, output)
         if batch_id >= table.upserts_done():
-            concerned = prefilter(scores)(examples, "row_id", "row_id")
+            concerned = Prefilter(scores).apply(examples, "row_id")
             table.upsert(daily_confusion(scored_rows(scores, concerned), threshold))
 
     return runner.start(runner.read(examples.sparkSession, inbox, SCORES).writeStream.foreachBatch(upsert))

@@ -10,18 +10,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from modsift.sources.folders import Location
 from modsift.sources.tables import Table
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamRunner:
     """A job that is restarted with the same ``checkpoint`` continues where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it works through the
-    files that are there and ends.
+    files that are there and ends. A job with state keeps for good the number of ``state_partitions``
+    that it first starts with, by default the session's shuffle partitions.
     """
 
     checkpoint: Location
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, inbox: Location, table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
@@ -33,4 +37,11 @@ class StreamRunner:
 
     def append(self, rows: DataFrame, output: Location) -> StreamingQuery:
         """Append to a Parquet table exactly once; Spark's readers see only the committed files."""
-        return self.start(rows.writeStream.format("parquet").option("path", str(output)))
+        settings = rows.sparkSession.conf
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        # A query copies the session's settings when it starts.
+        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return self.start(rows.writeStream.format("parquet").option("path", str(output)))
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)

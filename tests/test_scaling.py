@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modsift.operators import evidence, labelling
-from modsift.operators.partitioning import prefilter
+from modsift.operators.partitioning import Prefilter
 from modsift.operators.skew import find_hot_keys, repeat_rows, skew_join
 from modsift.plans import audits, catalogue, encoding, evaluation, examples, models, selection
 from modsift.sources.scratch import small_frame
@@ -131,5 +131,5 @@ def test_spark_splits_a_popular_tag_if_the_tags_are_too_many_to_broadcast(spark,
 
 def test_ids_are_broadcast_only_while_they_are_few(spark):
     table, wanted = spark.range(100), spark.range(10).toDF("question_id")
-    assert prefilter(wanted, max_ids=10)(table, "id", "question_id").count() == 10
-    assert prefilter(wanted, max_ids=9)(table, "id", "question_id") is table
+    assert Prefilter(wanted, max_ids=10).apply(table, "id", among="question_id").count() == 10
+    assert Prefilter(wanted, max_ids=9).apply(table, "id", among="question_id") is table

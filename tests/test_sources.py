@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import json
 import random
+import string
 import uuid
 from datetime import date, datetime
 
@@ -25,6 +27,7 @@ from modsift.sources.keyed_table import KeyedTable
 from modsift.sources.ledger import JdbcLedger, ParquetLedger
 from modsift.sources.scratch import materialize, small_frame
 from modsift.sources.tables import ANSWERS, EXAMPLES, LEDGER, QUESTIONS, RATINGS, SchemaError, Warehouse, conform
+from modsift.sources.tokenizers import read_tokenizer
 from tests.samples import frame, question, tuples, values, write_tables
 
 
@@ -96,6 +99,32 @@ def test_malformed_csv_records_are_reported(spark, tmp_path):
         read_examples_csv(spark, tmp_path)
 
 
+def write_keras_tokenizer(path, **changes) -> None:
+    config = {
+        "num_words": 10_000,
+        "filters": string.punctuation.replace("'", "") + "\t\n",
+        "lower": True,
+        "split": " ",
+        "char_level": False,
+        "oov_token": None,
+        "word_counts": json.dumps({"it's": 2, "grün": 7}),
+        "word_index": json.dumps({"grün": 1, "it's": 2}),
+    }
+    path.write_text(json.dumps({"class_name": "Tokenizer", "config": config | changes}))
+
+
+def test_a_keras_tokenizer_becomes_a_table(spark, tmp_path):
+    write_keras_tokenizer(tmp_path / "tokenizer.json")
+    assert tuples(read_tokenizer(spark, tmp_path / "tokenizer.json")) == [("grün", 1, 7), ("it's", 2, 2)]
+
+
+@pytest.mark.parametrize("change", [{"filters": "!"}, {"lower": False}, {"oov_token": "?"}])
+def test_a_keras_tokenizer_with_other_settings_is_refused(spark, tmp_path, change):
+    write_keras_tokenizer(tmp_path / "tokenizer.json", **change)
+    with pytest.raises(SchemaError, match="the tokenizer in"):
+        read_tokenizer(spark, tmp_path / "tokenizer.json")
+
+
 @pytest.fixture(params=["parquet", "jdbc"])
 def ledger(request, spark, tmp_path):
     if request.param == "parquet":

@@ -34,10 +34,10 @@ def deliver_and_run(folder: Path, start, *deliveries: dict) -> None:
 
 
 def test_positives_repeat_only_as_their_reasons_do(spark, tmp_path):
-    warehouse = T.Warehouse(spark, write_tables(tmp_path / "rest", {T.QUESTIONS: [question(i) for i in (1, 2, 2, 3)]}))
+    root = write_tables(tmp_path / "rest", {T.QUESTIONS: [question(i) for i in (1, 2, 2, 3)]})
     deliver_and_run(
         tmp_path,
-        lambda runner: datasets.stream_positives(warehouse, tmp_path / T.REASONS.name, tmp_path / "out", runner),
+        lambda runner: datasets.stream_positives(spark, root, tmp_path / T.REASONS.name, tmp_path / "out", runner),
         {T.REASONS: [(1, "contact-request", RECENT), (3, "spam", RECENT), (None, "contact-request")]},
         {T.REASONS: [(1, "contact-request", LONG_AGO), (2, "Contact-Request", None)]},
     )
@@ -53,11 +53,11 @@ def test_a_negative_is_added_once_whichever_stream_qualifies_it(spark, tmp_path)
         T.TAGS: [(1, "auto")],
         T.QUESTION_TAGS: [(1, i) for i in (1, 2, 3, 4)],
     }
-    warehouse = T.Warehouse(spark, write_tables(tmp_path / "rest", resting))
+    root = write_tables(tmp_path / "rest", resting)
     inboxes = tmp_path / T.PREMODERATION.name, tmp_path / T.RATINGS.name
     deliver_and_run(
         tmp_path,
-        lambda runner: datasets.stream_negatives(warehouse, *inboxes, tmp_path / "out", runner),
+        lambda runner: datasets.stream_negatives(spark, root, *inboxes, tmp_path / "out", runner),
         {T.PREMODERATION: [(1, "Approved", RECENT), (5, "Approved")], T.RATINGS: [(2, 9, 0.9, RECENT), (4, 9, nan)]},
         {T.PREMODERATION: [(2, "Approved", None)], T.RATINGS: [(1, 9, 0.7, RECENT), (3, 9, 0.7, LONG_AGO)]},
     )
