@@ -23,7 +23,7 @@ from modsift.operators.audits import warehouse_faults
 from modsift.operators.catalogue import CONTACT_REQUEST, DEFAULT_NEGATIVES, DEFAULT_POSITIVES, SNAPSHOT_BUILD
 from modsift.operators.embeddings import DIMENSION
 from modsift.operators.evidence import Curation
-from modsift.operators.sampling import SEED
+from modsift.operators.sampling import SEED, require_both_classes
 from modsift.operators.vocabulary import MAX_FEATURES, Vocabulary
 from modsift.plans.registry import named_queries
 from modsift.session import build_session
@@ -216,7 +216,9 @@ def refit_vocabulary(spark: SparkSession, args: Namespace) -> None:
 @command("train", f"examples format output build {RECIPE}")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train a classifier, report on its test split and save its bundle."""
-    training.train_and_report(_examples(spark, args), args.output, _recipe(spark, args), args.build)
+    examples = _examples(spark, args)
+    require_both_classes(examples)
+    training.train_and_report(examples, args.output, _recipe(spark, args), args.build)
 
 
 @command("release", f"{PUBLISHING} archive from-training positives {CURATION} {RECIPE}")

@@ -173,6 +173,10 @@ class Publisher:
         users = Counter(self.path(dataset) for dataset in datasets)
         if colliding := [dataset.name for dataset in datasets if users[self.path(dataset)] > 1]:
             raise ValueError(f"datasets {colliding} would overwrite each other")
+        for dataset in datasets:
+            note = self.root / self.path(dataset) / EXPORT_NOTE
+            if note.exists() and (published := note.read_json()["dataset"]) != dataset.name:
+                raise ValueError(f"dataset {dataset.name!r} would overwrite the published {published!r}")
 
     def _work_prefix(self, datasets: Collection[Dataset]) -> str:
         """A restart finds its own work folders by this, and leaves those of other exports alone."""

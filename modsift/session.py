@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Epochs, stream batches and daily runs repeat the same plans, which overflow the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

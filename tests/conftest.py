@@ -17,9 +17,9 @@ def spark() -> SparkSession:
     session = build_session(
         "modsift tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

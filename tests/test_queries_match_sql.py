@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,25 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["small_tables", "awkward_tables"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request, small_tables, awkward_tables):
+    """Start this module's selected cases side by side, since each spends most of its time waiting."""
+    folders = {"sample": small_tables, "awkward": awkward_tables}
+    sessions = {folder: spark.newSession() for folder in folders}
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pairs = [(case["name"], case["folder"]) for case in cases]
+
+    def compare(name: str, folder: str) -> None:
+        assert_matches_sql(QUERIES[name](sessions[folder], folders[folder]), STATEMENTS[name], folders[folder])
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {pair: pool.submit(compare, *pair) for pair in pairs}
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, request, name, folder):
-    tables = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, tables), STATEMENTS[name], tables)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
 def test_every_query_says_what_it_is_for():

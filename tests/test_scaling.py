@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from modsift.jobs.publisher import Publisher
 from modsift.operators import evidence, labelling
+from modsift.operators.catalogue import NEGATIVE_DATASET
 from modsift.operators.partitioning import Prefilter
+from modsift.operators.sampling import upsample
 from modsift.operators.skew import find_hot_keys, repeat_rows, skew_join
 from modsift.plans import audits, catalogue, encoding, evaluation, examples, models, selection
+from modsift.sources.ledger import ParquetLedger
 from modsift.sources.scratch import small_frame
 from modsift.sources.tables import Warehouse
 from tests.compare import assert_matches_sql
@@ -133,3 +138,18 @@ def test_ids_are_broadcast_only_while_they_are_few(spark):
     table, wanted = spark.range(100), spark.range(10).toDF("question_id")
     assert Prefilter(wanted, max_ids=10).apply(table, "id", among="question_id").count() == 10
     assert Prefilter(wanted, max_ids=9).apply(table, "id", among="question_id") is table
+
+
+def test_tasks_that_fail_and_run_again_change_no_result(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() == 1:
+            raise RuntimeError("the executor is lost")
+
+    steady = spark.range(0, 300, 1, 3).selectExpr("id AS row_id", "int(id % 5 = 0) AS target")
+    shaky = steady.mapInArrow(fail_once, steady.schema)
+    assert tuples(upsample(shaky)) == tuples(upsample(steady))
+    labelled = labelling.as_negatives(shaky.selectExpr("row_id AS question_id", "'a' AS title", "'b' AS body"))
+    publisher = Publisher(spark, tmp_path / "root", ParquetLedger(spark, tmp_path / "ledger"))
+    [outcome] = publisher.publish(labelled, {NEGATIVE_DATASET: None})
+    assert (outcome.staged_rows, outcome.upper_bound) == (300, 300)
