@@ -49,17 +49,26 @@ def write_training_sets(
         log.warning("no positives are drawn, because in the training split %s", error)
         sets[TRAIN] = sets[TRAIN].where("target = 0").select(F.col("row_id").alias("sample_id"), "*")
 
-    with replacing(Folder(spark, output)) as draft:
-        written = run_each(spark, lambda split: replace_table(sets[split], draft / split).select("row_id"), sets)
-        copies = count_copies(reduce(DataFrame.unionByName, written), "row_id")
-        usage = materialize(encoded.join(copies, "row_id", "left").fillna({"copies": 0}), "copies")
-        counts = usage.groupBy("split", "target").agg(F.count("*").alias("before"), F.sum("copies").alias("after"))
-        report = [row.asDict() for row in sorted(counts.collect())]
-        (draft / COUNTS_FILE).write_json(report)
-    log.info("rows before and after balancing: %s", report)
+    target = Folder(spark, output)
+    with replacing(target) as draft:
+        run_each(spark, lambda split: (draft / split).write_parquet(sets[split]), sets)
+        before = encoded.groupBy("split", "target").agg(F.count("*").alias("before"))
+        after = _written_ids(draft).groupBy("split", "target").agg(F.count("*").alias("after"))
+        counts = [row.asDict() for row in sorted(before.join(after, ["split", "target"], "left").fillna(0).collect())]
+        (draft / COUNTS_FILE).write_json(counts)
+    log.info("rows before and after balancing: %s", counts)
+    usage = encoded.join(count_copies(_written_ids(target), "row_id"), "row_id", "left").fillna({"copies": 0})
     return usage.select("row_id", "target", "split", "copies", "padded")
 
 
+def _written_ids(sets: Folder) -> DataFrame:
+    parts = (
+        (sets / split).read_parquet("row_id bigint, target int").withColumn("split", F.lit(split))
+        for split in (TRAIN, VALIDATION, TEST)
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def refit_embeddings(
     examples: DataFrame,
     old_tokenizer: DataFrame,

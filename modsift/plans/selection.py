@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modsift.functions.times import moment
 from modsift.operators import evidence, labelling, questions
+from modsift.operators.catalogue import DEFAULT_POSITIVES
 from modsift.plans.common import with_terms
 from modsift.sources.folders import replace_table
 from modsift.sources.scratch import scratch_folder
@@ -100,6 +101,25 @@ def curated_negatives(spark: SparkSession, tables: str) -> DataFrame:
     return labelling.curated_negatives(Warehouse(spark, tables))
 
 
+NEGATIVE_DATASET_SQL = with_terms("FROM negative_rows")
+
+
+def negative_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """Show what the negative export selects, also when the size check would keep it from being published."""
+    return labelling.negative_dataset(Warehouse(spark, tables))
+
+
+POSITIVE_DATASET_SQL = with_terms(
+    "SELECT * EXCLUDE (reason) FROM positive_rows WHERE lower(reason) = 'contact-request'"
+)
+
+
+def positive_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """Show what the positive export selects, also when the size check would keep it from being published."""
+    warehouse = Warehouse(spark, tables)
+    return labelling.positive_dataset(warehouse.questions, warehouse.reasons, DEFAULT_POSITIVES)
+
+
 LABEL_ALL_DELETION_REASONS_SQL = with_terms("SELECT * EXCLUDE (reason) FROM positive_rows")
 
 
