@@ -13,6 +13,7 @@ from modsift.sources.tables import Warehouse
 
 
 def label_table(spark: SparkSession, path: Location) -> KeyedTable:
+    """The table that ``merge_decisions`` keeps at ``path``."""
     return KeyedTable(spark, path, "question_id bigint, target int", ["question_id"], F.max)
 
 

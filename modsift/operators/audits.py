@@ -30,8 +30,22 @@ FUNNEL = {
 }
 
 
-def _table_faults(table: Table, frames: dict[Table, DataFrame]) -> DataFrame:
-    rows = frames[table]
+def _mark_known(by_keys: DataFrame, keys: list[str], warehouse: Warehouse) -> DataFrame:
+    """Add ``known_<key>``, true or null, to rows that are distinct in their foreign keys."""
+
+    def parents(key: str) -> DataFrame:
+        return warehouse.read(FOREIGN_KEYS[key]).selectExpr(f"id AS {key}", f"true AS known_{key}").distinct()
+
+    if len(keys) < 2:
+        return by_keys.join(parents(keys[0]), keys, "left") if keys else by_keys
+    # An id can be paired with any number of others, and so still be hot.
+    marked = pairs = materialize(by_keys, "key-pairs")
+    for key in keys:
+        marked = skew_join(marked, parents(key), [key], find_hot_keys(pairs, key), "left")
+    return marked
+
+
+def _table_faults(table: Table, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     foreign_keys = [key for key in FOREIGN_KEYS if key in table.columns]
     has_null_key = " OR ".join(f"{key} IS NULL" for key in ("id", *FOREIGN_KEYS) if key in table.columns)
     if "body" in table.columns:
@@ -46,18 +60,8 @@ def _table_faults(table: Table, frames: dict[Table, DataFrame]) -> DataFrame:
             F.expr(f"sum(copies) FILTER (WHERE {has_null_key}) AS null_key_rows"),
         )
     )
-    # With one foreign key, each id is down to one row by now. With two, an id can still be hot.
-    if len(foreign_keys) > 1:
-        by_keys = materialize(by_keys, "key-pairs")
-    looked_up = by_keys
-    for key in foreign_keys:
-        known = frames[FOREIGN_KEYS[key]].selectExpr(f"id AS {key}", f"true AS known_{key}").distinct()
-        if len(foreign_keys) > 1:
-            looked_up = skew_join(looked_up, known, [key], find_hot_keys(by_keys, key), "left")
-        else:
-            looked_up = looked_up.join(known, key, "left")
     is_orphan = " OR ".join(f"({key} IS NOT NULL AND known_{key} IS NULL)" for key in foreign_keys) or "false"
-    return looked_up.selectExpr(
+    return _mark_known(by_keys, foreign_keys, warehouse).selectExpr(
         f"'{table.name}' AS table_name",
         "nvl(sum(row_count), 0) AS row_count",
         "nvl(sum(repeated_rows), 0) AS repeated_rows",
@@ -69,7 +73,7 @@ def _table_faults(table: Table, frames: dict[Table, DataFrame]) -> DataFrame:
 def warehouse_faults(warehouse: Warehouse) -> DataFrame:
     """Per table, the rows that joins would multiply (repeats) or drop (null keys and orphans)."""
     frames = {table: warehouse.read(table) for table in WAREHOUSE_TABLES}
-    return reduce(DataFrame.unionByName, (_table_faults(table, frames) for table in WAREHOUSE_TABLES))
+    return reduce(DataFrame.unionByName, (_table_faults(table, rows, warehouse) for table, rows in frames.items()))
 
 
 def selection_funnel(warehouse: Warehouse, rules: Curation = Curation()) -> DataFrame:

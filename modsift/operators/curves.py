@@ -75,6 +75,7 @@ def _area_under_roc() -> Column:
 
 
 def roc_auc(counts: DataFrame, by: str = BUILD) -> DataFrame:
+    """The exact area under the ROC curve with both class sizes; it is null if a class is empty."""
     return counts.groupBy(by).agg(*class_sums(), _area_under_roc())
 
 
@@ -126,9 +127,8 @@ def operating_points(counts: DataFrame, targets: Sequence[float] = PRECISION_TAR
     )
 
 
-def precision_thresholds(
-    counts: DataFrame, targets: Sequence[float] = PRECISION_TARGETS, by: str = BUILD
-) -> DataFrame:
+def precision_thresholds(counts: DataFrame, targets: Sequence[float] = PRECISION_TARGETS, by: str = BUILD) -> DataFrame:
+    """The thresholds of ``operating_points`` alone, as a bundle stores them."""
     return operating_points(counts, targets, by).select(by, "precision_target", "threshold")
 
 

@@ -51,9 +51,7 @@ def checked_vectors(vectors: DataFrame, max_features: int = MAX_FEATURES, dimens
     return _with_status(vectors.unionByName(absent, allowMissingColumns=True), max_features, dimension)
 
 
-def embedding_matrix(
-    vectors: DataFrame, max_features: int = MAX_FEATURES, dimension: int = DIMENSION
-) -> np.ndarray:
+def embedding_matrix(vectors: DataFrame, max_features: int = MAX_FEATURES, dimension: int = DIMENSION) -> np.ndarray:
     """The checked vectors as a model's first layer, whose size follows from the two settings alone."""
     if 4 * max_features * dimension > MAX_MATRIX_BYTES:
         raise ValueError(f"a {max_features} by {dimension} matrix is too large to send to every executor")

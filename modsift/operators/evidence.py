@@ -75,6 +75,7 @@ def resolve_tags(question_tags: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def without_stop_tags(tags: DataFrame, stop_tags: Sequence[str] = STOP_TAGS) -> DataFrame:
+    """The named tags off the stop list. Only whole, exact names match."""
     name = F.col("normalized_tag")
     return tags.where(name.isNotNull() & ~name.isin(list(stop_tags)))
 

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.text import joined_text
 from modsift.operators.catalogue import DEFAULT_POSITIVES, LABEL_PREFIX, NEGATIVE_LABEL, is_listed
-from modsift.operators.evidence import (
-    IS_APPROVAL,
-    IS_LIVE,
-    Curation,
-    assess_questions,
-    legitimate_questions,
-)
+from modsift.operators.evidence import IS_APPROVAL, IS_LIVE, Curation, assess_questions, legitimate_questions
 from modsift.operators.partitioning import Prefilter
 from modsift.operators.questions import cleaned_columns, distinct_questions, question_text
 from modsift.operators.skew import count_copies, repeat_rows
@@ -71,6 +65,7 @@ def negative_dataset(warehouse: Warehouse, rules: Curation = Curation()) -> Data
 
 
 def as_negatives(questions: DataFrame) -> DataFrame:
+    """Question rows, cleaned and labelled as legitimate."""
     return questions.select("question_id", F.lit(NEGATIVE_LABEL).alias("label"), *cleaned_columns())
 
 
@@ -103,9 +98,7 @@ def training_examples(
     return selected.select(F.col("question_id").alias("row_id"), question_text(), "target")
 
 
-def examples_for_reasons(
-    warehouse: Warehouse, reasons: Sequence[str], rules: Curation = Curation()
-) -> DataFrame:
+def examples_for_reasons(warehouse: Warehouse, reasons: Sequence[str], rules: Curation = Curation()) -> DataFrame:
     """The questions that have one of the exact ``reasons`` or are ``legitimate``, cleaned once for all."""
     deleted = (
         warehouse.reasons.where(F.col("reason").isin(list(reasons)))

@@ -34,6 +34,7 @@ def loss_total() -> Column:
 
 
 def log_loss(tallies: DataFrame, by: str = BUILD) -> DataFrame:
+    """The mean binary cross-entropy."""
     return tallies.groupBy(by).agg(row_total().alias("scored_rows"), (loss_total() / row_total()).alias("log_loss"))
 
 
@@ -51,6 +52,7 @@ def _class_grid(tallies: DataFrame, by: str, name: str, cell: Column, cells: Seq
 
 
 def confusion_matrix(tallies: DataFrame, threshold: float = OPERATING_THRESHOLD, by: str = BUILD) -> DataFrame:
+    """Four rows per group: the ``row_count`` of each ``target`` and ``y_pred``."""
     return _class_grid(tallies, by, "y_pred", predicted_class(threshold=threshold), (0, 1))
 
 

@@ -30,6 +30,7 @@ def question_text() -> Column:
 
 
 def clean_questions(questions: DataFrame) -> DataFrame:
+    """Every question's cleaned title and body, once per id."""
     return distinct_questions(questions).select("question_id", *cleaned_columns())
 
 

@@ -24,8 +24,10 @@ def token_counts(examples: DataFrame) -> DataFrame:
 def fit_vocabulary(examples: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
     """The most frequent tokens, numbered from 1 to at most ``max_features - 1``; 0 is kept for padding."""
     order = [F.desc("count"), F.asc("token")]
+    most_frequent = token_counts(examples).orderBy(*order).limit(max_features - 1)
+    # The window has one partition, but sees only the rows that the limit kept.
     token_id = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("token_id")
-    return token_counts(examples).orderBy(*order).limit(max_features - 1).select("token", token_id, "count")
+    return most_frequent.select("token", token_id, "count")
 
 
 def is_model_id(max_features: int = MAX_FEATURES) -> Column:

@@ -129,9 +129,7 @@ def merge_moderation_updates(spark: SparkSession, tables: str) -> DataFrame:
 
     def decided(when: Column) -> Warehouse:
         return warehouse.replace(
-            questions=warehouse.questions,
-            reasons=warehouse.reasons.where(when),
-            premoderation=warehouse.premoderation.where(when),
+            reasons=warehouse.reasons.where(when), premoderation=warehouse.premoderation.where(when)
         )
 
     merge_decisions(decided(known_before(FIRST_UPDATE_DAY)), labels)

@@ -38,6 +38,7 @@ class MalformedRecordsError(ValueError):
 
 
 def write_examples_csv(examples: DataFrame, path: Location, files: int | None = None) -> None:
+    """Write a folder of CSV files, each with a header, in place of any earlier one."""
     rows = conform(examples, EXAMPLES)
     rows = rows if files is None else rows.repartition(files, "row_id")
     with replacing(Folder(examples.sparkSession, path)) as draft:

@@ -1,8 +1,8 @@
 """Folders on any file system that Spark can reach, and the rule for getting rid of them.
 
 A run deletes only folders that it created itself. ``Folder.create`` leaves a marker that names the
-run and travels with the folder when it is renamed. A folder without that marker is never deleted:
-when it has to make way, it is kept under ``_retired`` for its owner to decide on.
+run and travels with the folder when it is renamed. Any other folder is never deleted: when it
+has to make way, it is kept under ``_retired`` for its owner to decide on.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 RUN_ID = uuid.uuid4().hex
-MARKER_PREFIX = "_made-by-"
+MARKER = "_made_by"
 RETIRED = "_retired"
 
 
@@ -65,18 +65,23 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def _names(self) -> Iterator[str]:
+        listing = self._file_system.listStatus(self._handle) if self.exists() else ()
+        return (status.getPath().getName() for status in listing)
+
     def children(self, prefix: str = "") -> list[Folder]:
         """The entries whose names start with ``prefix``, by name; none if the folder is missing."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._handle))
-        return [self / name for name in sorted(names) if name.startswith(prefix)]
+        return [self / name for name in sorted(self._names()) if name.startswith(prefix)]
+
+    def holds_data(self) -> bool:
+        """Whether there is any entry that Spark's readers would not skip."""
+        return any(not name.startswith(("_", ".")) for name in self._names())
 
     def create(self) -> Folder:
         """Make a new folder that belongs to this run."""
         if self.exists():
             raise FileExistsError(f"{self} exists already")
-        self._marker.write_bytes(b"")
+        (self / MARKER).write_bytes(RUN_ID.encode())
         return self
 
     def create_temporary(self) -> Folder:
@@ -85,12 +90,9 @@ class Folder:
         self._file_system.deleteOnExit(self._handle)
         return self
 
-    @property
-    def _marker(self) -> Folder:
-        return self / f"{MARKER_PREFIX}{RUN_ID}"
-
     def made_by_this_run(self) -> bool:
-        return self._marker.exists()
+        marker = self / MARKER
+        return marker.exists() and marker.read_bytes() == RUN_ID.encode()
 
     def move_to(self, target: Folder) -> None:
         """Rename, refusing an existing target: the file system would nest the source inside it."""
@@ -144,7 +146,7 @@ def replacing(target: Folder) -> Iterator[Folder]:
     Readers never see half an output, and a failed job leaves the previous output as it was. A target
     that holds anything but an earlier output is refused, as its path was probably given by mistake.
     """
-    if not target.children(MARKER_PREFIX) and target.children():
+    if not (target / MARKER).exists() and target.holds_data():
         raise FileExistsError(f"{target} is not empty and is not the output of an earlier job")
     parent = target.parent
     previous = parent / f"_previous-{target.name}"

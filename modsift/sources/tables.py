@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -102,25 +103,27 @@ def read_table(spark: SparkSession, root: Location, table: Table) -> DataFrame:
 
 
 class Warehouse:
-    """The site's seven tables below one root; each is opened and checked when it is first used.
+    """The site's seven tables below one root; each is opened and checked once, when it is first used."""
 
-    Keyword arguments stand in for stored tables, such as ``ratings=`` with one batch of a stream.
-    """
-
-    def __init__(self, spark: SparkSession, root: Location, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = root
+        self._opened: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        """The table as it is stored."""
+        if table not in self._opened:
+            self._opened[table] = read_table(self.spark, self.root, table)
+        return self._opened[table]
+
+    def replace(self, **frames: DataFrame) -> Warehouse:
+        """The same warehouse with stand-ins for some tables, such as ``ratings=`` one batch of a stream."""
+        changed = copy(self)
         for name, frame in frames.items():
             if not isinstance(getattr(Warehouse, name, None), cached_property):
                 raise TypeError(f"the warehouse has no table called {name}")
-            setattr(self, name, frame)
-
-    def replace(self, **frames: DataFrame) -> Warehouse:
-        """The same warehouse with some tables exchanged; tables opened already stay open."""
-        return Warehouse(**{**vars(self), **frames})
-
-    def read(self, table: Table) -> DataFrame:
-        return read_table(self.spark, self.root, table)
+            setattr(changed, name, frame)
+        return changed
 
     @cached_property
     def questions(self) -> DataFrame:

@@ -15,6 +15,7 @@ KERAS_SCHEMA = """config struct<
 
 
 def read_tokenizer(spark: SparkSession, path: Location) -> DataFrame:
+    """A tokenizer table from either format, told apart by the path's ending."""
     if str(path).endswith(".json"):
         return read_keras_tokenizer(spark, path)
     return read_parquet(spark, path, TOKENIZER)

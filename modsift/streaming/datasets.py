@@ -22,6 +22,7 @@ BATCH_PREFIX = "batch="
 
 
 def read_streamed_dataset(spark: SparkSession, path: Location) -> DataFrame:
+    """The rows of all batches that a stream has committed at ``path``."""
     folder = Folder(spark, path)
     if not folder.exists():
         return small_frame(spark, [], LABELLED_SCHEMA)

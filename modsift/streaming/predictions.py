@@ -57,6 +57,7 @@ def stream_scores(
 
 
 def confusion_table(spark: SparkSession, path: Location) -> KeyedTable:
+    """The table that ``stream_confusion`` keeps at ``path``."""
     return KeyedTable(spark, path, CONFUSION_SCHEMA, ["build_number", "score_date"], F.sum)
 
 
