@@ -4,20 +4,18 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What cleaning replaces by a space, in this order: scripts, styles and comments; tags; entities; links.
-MARKUP_RULES = (
-    r"(?is)<(?:script\b.*?</script>|style\b.*?</style>|!--.*?-->)",
-    r"</?[A-Za-z!][^>]*>",
-    r"&#?[A-Za-z0-9]+;",
-    r"(?i)(?:https?://|www\.)[^ \t\r\n]+",
-)
+# What cleaning replaces by a space, in this order. Markup runs from "<" and an opening to the next closing.
+HIDDEN_BLOCKS = {r"script\b": "</script>", r"style\b": "</style>", "!--": "-->"}
+TAGS = {"/?[a-z!]": ">"}
+ENTITIES_AND_LINKS = (r"&#?[A-Za-z0-9]+;", r"(?i)(?:https?://|www\.)[^ \t\r\n]+")
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{N}]+"
+LONG_TEXT_BYTES = 4096
 
 # A word is a run of anything but Unicode white space and the four ASCII separator controls.
 WORD = r"(?U)[^\s\x1c\x1d\x1e\x1f]+"
@@ -51,9 +49,29 @@ def decode_text(stored: Column, decoder: Callable[[bytes], str] | None = None) -
     return F.coalesce(try_decode(stored, decoder), F.lit(""))
 
 
-def clean_text(stored: Column, rules: Sequence[str] = MARKUP_RULES) -> Column:
-    """Lower-case words of letters and digits, separated by single spaces; never null."""
-    text = decode_text(stored)
+def _remove_markup(text: Column, kinds: Mapping[str, str]) -> Column:
+    spans = "|".join(f"{opening}.*?{closing}" for opening, closing in kinds.items())
+    return F.regexp_replace(text, f"(?is)<(?:{spans})", " ")
+
+
+def _remove_markup_in_linear_time(text: Column, kinds: Mapping[str, str]) -> Column:
+    """The same result, without searching the rest of the text anew for each opening that is never closed.
+
+    The openings after a kind's last closing are broken by a control character for the time being. Where
+    the text has that character, it becomes another one, which cleaning treats alike.
+    """
+    text = F.regexp_replace(text, "\x01", "\x02")
+    for opening, closing in kinds.items():
+        text = F.regexp_replace(text, rf"(?is)\A.*{closing}|<(?={opening})", "$0\x01")
+    return F.regexp_replace(_remove_markup(text, kinds), "\x01", "")
+
+
+def clean_text(stored: Column, rules: Sequence[str] = ENTITIES_AND_LINKS) -> Column:
+    """Lower-case words of letters and digits, without markup or matches of ``rules``; never null."""
+    short = long = decode_text(stored)
+    for kinds in (HIDDEN_BLOCKS, TAGS):
+        short, long = _remove_markup(short, kinds), _remove_markup_in_linear_time(long, kinds)
+    text = F.when(F.octet_length(stored) > LONG_TEXT_BYTES, long).otherwise(short)
     for rule in rules:
         text = F.regexp_replace(text, rule, " ")
     return F.trim(F.regexp_replace(F.lower(text), NOT_LETTERS_OR_DIGITS, " "))
