@@ -31,3 +31,11 @@ def across_cores(scanned: DataFrame, key: str) -> DataFrame:
     """Spread a table of fewer splits than cores over all of them, ahead of costly work on every row."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores, key) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name

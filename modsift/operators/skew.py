@@ -6,7 +6,7 @@ Operators first collapse equal rows into a count, so that joins and text cleanin
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,12 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modsift.operators.partitioning import unused_name
+
 HOT_KEY_ROWS = 50_000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 MAX_HOT_KEYS = 10_000
+PARTS_PER_TASK = 4
 COPIES_PER_CHUNK = 5_000
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per combination of the columns, with its number of ``copies``."""
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
@@ -44,43 +51,52 @@ def repeat_rows(counted: DataFrame, keys: Sequence[str], chunk: int = COPIES_PER
     Large counts are cut into chunks that are spread over the cluster before they expand. The number
     of partitions is explicit because the chunks look tiny, and Spark would merge them into one task.
     """
-    partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         counted.selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk}L)) AS chunk_start")
-        .repartition(partitions, *keys, "chunk_start")
+        .repartition(_shuffle_partitions(counted), *keys, "chunk_start")
         .selectExpr("*", f"explode(sequence(1L, least(copies - chunk_start, {chunk}L))) AS copy")
         .drop("copies", "chunk_start", "copy")
     )
 
 
 class HotKeys(NamedTuple):
-    """The values of an id ``column`` that have too many rows to meet in one task."""
+    """The values of an id ``column`` that have too many rows for one task, and into how many parts to cut each."""
 
     column: str
-    values: Sequence[int]
+    parts: Mapping[int | None, int]
+
+    @property
+    def values(self) -> list[int | None]:
+        return list(self.parts)
 
 
 def find_hot_keys(rows: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
     """The ids with about ``min_rows`` rows or more, estimated from a thin sample of the id column.
 
-    The estimate decides only which way a row takes through ``skew_join``; every row is joined either
-    way. At most the ``MAX_HOT_KEYS`` largest are listed, which bounds the broadcast.
+    The estimate decides only how ``skew_join`` spreads the rows; every row is joined either way. The
+    ``MAX_HOT_KEYS`` largest are listed, so any other id has less than that fraction of the rows.
     """
     hits = min(SAMPLED_ROWS_PER_HOT_KEY, min_rows)
-    counts = rows.select(column).dropna().sample(hits / min_rows, seed=0).groupBy(column).count()
-    largest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(column, [row[column] for row in largest])
+    counts = rows.select(column).sample(hits / min_rows, seed=0).groupBy(column).agg(F.count("*").alias("sampled"))
+    largest = counts.where(f"sampled >= {hits}").orderBy(F.desc("sampled")).take(MAX_HOT_KEYS)
+    most_parts = PARTS_PER_TASK * _shuffle_partitions(rows)
+    return HotKeys(column, {key: min(PARTS_PER_TASK * sampled // hits, most_parts) for key, sampled in largest})
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
-    """An inner, left or semi join to a ``lookup`` with one row per key, split by the ``hot`` keys.
+    """An inner, left, semi or anti join to a ``lookup`` with few rows per key, salted for the ``hot`` keys.
 
-    Their facts stay spread as they are and meet a broadcast of their few lookup rows; only the other
-    facts are shuffled. Facts without a key go the first way too, as they would all hash to one task.
+    The facts of a hot key are dealt into parts, and its lookup rows are repeated for each. A row's part
+    follows from its values and its input partition, so a task that runs again deals it the same way.
     """
-    if not hot.values and how != "left":
+    if not hot.parts:
         return facts.join(lookup, list(on), how)
-    is_listed = f"{hot.column} IN ({', '.join(map(str, hot.values))})" if hot.values else "false"
-    is_hot = F.expr(f"{hot.column} IS NULL OR {is_listed}")
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_listed)), list(on), how)
-    return in_place.unionByName(facts.where(~is_hot).join(lookup, list(on), how))
+    listed = {key: parts for key, parts in hot.parts.items() if key is not None}
+    parts = f"if({hot.column} IS NULL, {hot.parts.get(None, 1)}, 1)"
+    if listed:
+        entries = ", ".join(f"{key}L, {count}" for key, count in listed.items())
+        parts = f"if({hot.column} IN ({', '.join(map(str, listed))}), map({entries})[{hot.column}], {parts})"
+    salt = unused_name("salt", facts, lookup)
+    dealt = facts.selectExpr("*", f"if({parts} = 1, 0, pmod(hash(*, spark_partition_id()), {parts})) AS {salt}")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {parts} - 1)) AS {salt}")
+    return dealt.join(repeated, [*on, salt], how).drop(salt)

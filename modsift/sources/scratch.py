@@ -23,8 +23,8 @@ def _shared_folder(spark: SparkSession) -> Folder:
         return Folder(spark, configured)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="modsift-"))
-    return Folder(spark, context.getCheckpointDir())
+    # In local mode, all tasks run on this machine.
+    return Folder(spark, f"file://{tempfile.gettempdir()}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
