@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modsift.operators.skew import find_hot_keys, skew_join
+from modsift.llm.joins import hot_keys
+from modsift.operators.skew import skew_join
 from modsift.sources.scratch import materialize
 
 
@@ -15,7 +16,7 @@ def _step(edges: DataFrame) -> DataFrame:
     Every node hooks onto its smallest neighbour, and that edge jumps to the neighbour's own hook. Any
     other edge moves to the hooks of its two ends.
     """
-    hot = find_hot_keys(edges.selectExpr("stack(2, high, low) AS node"), "node")
+    hot = hot_keys(edges.selectExpr("stack(2, high, low) AS node"), "node")
     hooks = edges.groupBy("high").agg(F.min("low").alias("high_hook"))
     hooked = skew_join(edges.select("high", "low"), hooks, ["high"], hot._replace(column="high"))
     hooked = skew_join(hooked, hooks.toDF("low", "low_hook"), ["low"], hot._replace(column="low"), "left")

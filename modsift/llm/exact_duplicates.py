@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modsift.llm.joins import hot_keys
 from modsift.llm.texts import lower_ascii
 from modsift.operators.partitioning import unused_name
-from modsift.operators.skew import find_hot_keys, skew_join
+from modsift.operators.skew import skew_join
 from modsift.sources.scratch import materialize
 
 # A block has four lanes, each a 64-bit sum of fifteen 4-bit counters. A digest counts in one cell per lane.
@@ -90,7 +91,7 @@ def exact_duplicate_groups(docs: DataFrame, max_blocks: int = MAX_BROADCAST_BLOC
     keys = ["text_key", "text_sha256"]
     groups = possible.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return (
-        skew_join(possible, groups, keys, find_hot_keys(digests, "text_key"))
+        skew_join(possible, groups, keys, hot_keys(digests, "text_key"))
         .unionByName(unique.selectExpr("*", "doc_id AS keep_id", "1L AS group_size"))
         .selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")
     )

@@ -5,24 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from modsift.operators.bloom import BloomFilter
-from modsift.operators.skew import find_hot_keys, skew_join
+from modsift.operators.partitioning import unused_name
+from modsift.operators.skew import HOT_KEY_ROWS, HotKeys, find_hot_keys, skew_join
 from modsift.sources.scratch import materialize
 
+MIN_HOT_KEY_ROWS = 200
+
+
+def hot_keys(facts: DataFrame, column: str) -> HotKeys:
+    """The values of an integer column that have many rows, or more than one task's share of them."""
+    share = facts.count() // int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return find_hot_keys(facts, column, min(max(share, MIN_HOT_KEY_ROWS), HOT_KEY_ROWS))
+
 
 def salted_join(facts: DataFrame, lookup: DataFrame, *on: str, how: str = "inner") -> DataFrame:
-    """A join that spreads the hot values of the first key, an integer. The facts are read twice."""
-    return skew_join(facts, lookup, on, find_hot_keys(facts, on[0]), how)
+    """A join that spreads the hot values of the first key. That column of the facts is read beforehand."""
+    return skew_join(facts, lookup, on, hot_keys(facts, on[0]), how)
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` occurs in ``ids``. Most others are dropped at the scan."""
+    """The rows whose ``doc_id`` occurs in ``ids``. Most others are dropped at the scan.
+
+    This and ``without_ids`` avoid semi and anti joins, which the optimiser would run before the Bloom filter.
+    """
     wanted = ids.select("doc_id").distinct()
-    possible = BloomFilter(wanted, "doc_id").possible_hits(docs, "doc_id")
-    return possible.join(wanted, "doc_id", "left_semi")
+    return BloomFilter(wanted, "doc_id").possible_hits(docs, "doc_id").join(wanted, "doc_id")
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is null or not in ``ids``. Most of them pass without a shuffle."""
-    unwanted = materialize(ids.select("doc_id"), "unwanted-ids")
+    unwanted, listed = materialize(ids.select("doc_id").distinct(), "unwanted-ids"), unused_name("listed", docs)
     possible, clear = BloomFilter(unwanted, "doc_id").split(docs, "doc_id")
-    return clear.unionByName(possible.join(unwanted.distinct(), "doc_id", "left_anti"))
+    checked = possible.join(unwanted.selectExpr("doc_id", f"true AS {listed}"), "doc_id", "left")
+    return clear.unionByName(checked.where(f"{listed} IS NULL").drop(listed))

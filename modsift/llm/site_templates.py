@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from modsift.llm.joins import salted_join
+from modsift.llm.joins import hot_keys, salted_join
 from modsift.llm.page_layout import Page, subtree_key
 from modsift.llm.texts import for_each_row, whole_text
 from modsift.llm.urls import url_host
 from modsift.operators.partitioning import unused_name
-from modsift.operators.skew import find_hot_keys, skew_join
+from modsift.operators.skew import skew_join
 from modsift.sources.scratch import materialize
 
 OUTLINE_TYPE = "struct<text_key: binary, subtrees: array<struct<subtree: bigint, in_article: boolean>>>"
@@ -65,7 +65,7 @@ def find_templates(pages: DataFrame, settings: Recurrence = Recurrence()) -> Dat
     counts = distinct.select("site", F.inline("subtrees")).groupBy("site", "subtree", "in_article").count()
     sizes = distinct.groupBy("site").agg(F.count("*").alias("pages"))
     return (
-        skew_join(counts.where(F.col("count") >= min_pages), sizes, ["site"], find_hot_keys(distinct, "site"))
+        skew_join(counts.where(F.col("count") >= min_pages), sizes, ["site"], hot_keys(distinct, "site"))
         .where(F.col("count") / F.col("pages") >= min_share)
         .groupBy("site")
         .agg(F.collect_set("subtree").alias("template"))

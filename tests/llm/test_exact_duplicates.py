@@ -5,9 +5,8 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from modsift.llm import queries
+from modsift.llm import joins, queries
 from modsift.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups, split_possible_repeats
-from modsift.operators.skew import find_hot_keys
 from tests.compare import assert_matches_sql
 from tests.llm.samples import collected, documents, kept_ids
 
@@ -55,7 +54,7 @@ def test_the_bloom_filter_misses_no_repeat_even_if_counters_run_over(spark, max_
 
 def test_a_third_of_all_rows_may_be_copies_and_no_python_runs(spark, settings, monkeypatch, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(find_hot_keys, "__defaults__", (100,))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     groups = exact_duplicate_groups(spark.range(3000).selectExpr("id AS doc_id", "string(id * sign(id % 3)) AS text"))
     sizes = collected(groups.groupBy("group_size", "kept").count())
     assert sizes == [(1, True, 2000), (1000, False, 999), (1000, True, 1)]
