@@ -3,72 +3,51 @@
 Documents with equal shingle sets are represented by one of them. In each bucket one member is the centre
 of a star: it is compared with every other member on their full sets, so a bucket of n costs n - 1 edges.
 
-That settles most buckets, but two members may be alike and both unlike the centre. So the centre leaves,
-and a bucket whose other members still belong to several classes gets further stars. In the end any two
-documents that share a bucket are in one class or proven to be unlike. No bucket is cut short.
+That settles most buckets, but two members may be alike and both unlike the centre. So where the other
+members still belong to several classes, those that could link are compared exactly, in blocks. In the end
+any two documents that share a bucket are in one class or proven to be unlike. No bucket is cut short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.llm.components import connected_components
-from modsift.llm.joins import salted_join, with_ids, without_ids
+from modsift.llm.joins import hot_keys, salted_join, with_ids, without_ids
 from modsift.llm.minhash import SKETCH_TYPE, Similarity, Sketcher, shingle_set
+from modsift.llm.set_blocks import cut_into_slices, link_slices
 from modsift.llm.texts import for_each_row
 from modsift.operators.skew import HotKeys, find_hot_keys, skew_join
 from modsift.sources.scratch import materialize
 
 SET_DIGEST = ["set_key", "set_check"]
-STAR_GROWTH = 32
-# Up to this rank, Spark picks the first rows of each window before the shuffle.
-MAX_STARS_AT_ONCE = 1000
+REACH_GROWTH = 8
 
 
-def _shared_buckets(sketches: DataFrame) -> tuple[DataFrame, HotKeys]:
-    """A row per distinct set and bucket that it shares with another set, and the hot buckets."""
+def _shared_buckets(sketches: DataFrame) -> DataFrame:
+    """A row per distinct set and bucket that it shares with another set."""
     distinct = sketches.groupBy(*SET_DIGEST, "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
     )
     members = materialize(distinct, "distinct-sets").selectExpr("explode(buckets) AS bucket", "doc_id", "n_shingles")
-    hot = find_hot_keys(members, "bucket")
     shared = members.groupBy("bucket").count().where("count > 1")
-    return skew_join(members, shared, ["bucket"], hot, "left_semi").withColumn("component_id", F.col("doc_id")), hot
+    return skew_join(members, shared, ["bucket"], find_hot_keys(members, "bucket"), "left_semi")
 
 
-def _centres(members: DataFrame, stars: int) -> DataFrame:
-    """The next centres of each bucket, taken from its classes in turn so that small classes are soon done.
+def _stars(members: DataFrame, hot: HotKeys) -> DataFrame:
+    """Every member of a bucket but its ``centre``, which is the smallest set.
 
-    Small sets go first: where a shared passage fills a bucket, they are the likeliest to link with the rest.
+    Where a shared passage fills a bucket, that set is the likeliest to link with the rest.
     """
-    in_class = Window.partitionBy("bucket", "component_id").orderBy("n_shingles", "doc_id")
-    in_bucket = Window.partitionBy("bucket").orderBy("turn", "n_shingles", "doc_id")
-    return (
-        members.withColumn("turn", F.row_number().over(in_class) if stars > 1 else F.lit(1))
-        .where(F.col("turn") <= stars)
-        .withColumn("place", F.row_number().over(in_bucket))
-        .where(F.col("place") <= stars)
-        .select(*members.columns)
-    )
-
-
-def star_edges(members: DataFrame, centres: DataFrame, hot: HotKeys, percent: int) -> DataFrame:
-    """The distinct pairs of a ``centre`` and a member of its bucket, if their classes differ and sizes allow a link."""
-    hubs = centres.selectExpr("bucket", "doc_id AS centre", "n_shingles AS centre_size", "component_id AS centre_class")
-    return (
-        skew_join(members, hubs, ["bucket"], hot)
-        .where("component_id != centre_class")
-        .where(f"100 * least(n_shingles, centre_size) >= {percent} * greatest(n_shingles, centre_size)")
-        .select("centre", "doc_id")
-        .distinct()
-    )
+    centres = members.groupBy("bucket").agg(F.expr("min(struct(n_shingles, doc_id)).doc_id AS centre"))
+    return skew_join(members, centres, ["bucket"], hot).where("doc_id != centre")
 
 
 def _confirm(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The edges whose full sets are similar enough; the union is the sum of sizes less the intersection."""
     centre_sets = sets.selectExpr("doc_id AS centre", "shingles AS centre_shingles")
-    paired = skew_join(edges.join(sets, "doc_id"), centre_sets, ["centre"], find_hot_keys(edges, "centre"))
+    paired = skew_join(edges.join(sets, "doc_id"), centre_sets, ["centre"], hot_keys(edges, "centre"))
     common, both = "size(array_intersect(shingles, centre_shingles))", "(size(shingles) + size(centre_shingles))"
     return paired.where(f"{100 + percent}L * {common} >= {percent}L * {both}").select("centre", "doc_id")
 
@@ -79,19 +58,24 @@ def _in_classes(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """The members of buckets that hold more than one class, with the size of the bucket's ``smallest`` set."""
+    """The members of buckets that hold more than one class, with the size of the bucket's ``smallest`` set.
+
+    Buckets with the same first class share a ``group_id``, so that a pair isn't compared once per band.
+    """
     buckets = members.groupBy("bucket").agg(
-        F.expr("min(component_id) < max(component_id) AS mixed"), F.min("n_shingles").alias("smallest")
+        F.min("component_id").alias("group_id"),
+        F.max("component_id").alias("last"),
+        F.min("n_shingles").alias("smallest"),
     )
-    mixed = buckets.where("mixed").drop("mixed")
-    return materialize(skew_join(members.drop("smallest"), mixed, ["bucket"], hot), "unsettled-buckets")
+    mixed = buckets.where("group_id < last").drop("last")
+    return skew_join(members.drop("group_id", "smallest"), mixed, ["bucket"], hot)
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Leave out the members whose whole class has too few shingles in common with all other classes together.
 
     This loses no link and takes linear work. It empties the buckets of documents that only share a passage,
-    which stars alone would have to compare pair by pair.
+    which would otherwise all be compared with each other.
     """
     held = sets.select("component_id", F.explode("shingles").alias("shingle")).distinct()
     owners = held.groupBy("shingle").agg(F.min("component_id").alias("component_id"), F.count("*").alias("classes"))
@@ -110,25 +94,38 @@ def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
+def _settle(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Add the links within unsettled groups. Large groups take passes of growing reach, each with fewer strays."""
+    reach = REACH_GROWTH
+    while True:
+        sliced = materialize(cut_into_slices(materialize(members, "unsettled-groups")), "slices")
+        links = materialize(link_slices(sliced, sets, percent, reach), "block-links")
+        if not links.isEmpty():
+            components = connected_components(components.union(links))
+        unfinished = sliced.where(F.greatest("stray_slices", "core_slices") > reach)
+        if unfinished.isEmpty():
+            return components
+        members = _in_classes(unfinished.select("group_id", "doc_id", "n_shingles"), components)
+        reach *= REACH_GROWTH
+
+
 def _link(texts: DataFrame, sketches: DataFrame, settings: Similarity) -> DataFrame:
     """The ``connected_components`` of the distinct sets, each under its smallest id."""
-    members, hot = _shared_buckets(sketches)
-    members = materialize(members, "shared-buckets")
+    members = materialize(_shared_buckets(sketches), "shared-buckets")
     shingles = for_each_row(lambda text: shingle_set(text, settings.words).view("int64"), "array<bigint>")
     sets = materialize(with_ids(texts, members).select("doc_id", shingles("text").alias("shingles")), "shingle-sets")
-    components, stars = members.select("doc_id", "component_id").where(F.lit(False)), 1
-    while not members.isEmpty():
-        centres = materialize(_centres(members, stars), "centres")
-        edges = materialize(star_edges(members, centres, hot, settings.percent), "star-edges")
-        links = materialize(_confirm(edges, sets, settings.percent), "links")
-        if not links.isEmpty():
-            components = connected_components(components.union(links))
-        members = _unsettled(_in_classes(members.join(centres, ["bucket", "doc_id"], "left_anti"), components), hot)
-        if not members.isEmpty():
-            sets = materialize(_in_classes(with_ids(sets, members), components), "shingle-sets")
-            members = _unsettled(_able_to_link(members, sets, settings.percent), hot)
-        stars = min(stars * STAR_GROWTH, MAX_STARS_AT_ONCE)
-    return components
+    hot = hot_keys(members, "bucket")
+    leaves = materialize(_stars(members, hot), "stars")
+    edges = materialize(leaves.select("centre", "doc_id").distinct(), "star-edges")
+    components = connected_components(materialize(_confirm(edges, sets, settings.percent), "star-links"))
+
+    rest = materialize(_unsettled(_in_classes(leaves, components), hot), "unsettled-buckets")
+    if rest.isEmpty():
+        return components
+    sets = materialize(_in_classes(with_ids(sets, rest), components), "shingle-sets")
+    rest = _unsettled(_able_to_link(rest, sets, settings.percent), hot)
+    groups = rest.select("group_id", "doc_id", "n_shingles", "component_id").distinct()
+    return _settle(groups, sets, components, settings.percent)
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:

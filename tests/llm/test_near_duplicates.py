@@ -7,11 +7,10 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from modsift.llm import near_duplicates, queries
+from modsift.llm import joins, near_duplicates, queries, set_blocks
 from modsift.llm.components import connected_components
 from modsift.llm.minhash import Similarity, Sketcher, shingle_set
 from modsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from modsift.operators.skew import find_hot_keys
 from modsift.sources.scratch import small_frame
 from tests.compare import assert_matches_sql
 from tests.llm.samples import collected, documents, in_order, kept_ids, prose
@@ -39,15 +38,15 @@ def brute_force(rows) -> list[tuple]:
 
 
 @pytest.fixture
-def edges_by_round(monkeypatch) -> list[int]:
-    counts, confirm = [], near_duplicates._confirm
+def rows_given_to(monkeypatch):
+    """Count the rows of the first argument in every call of one step."""
 
-    def counting(edges, *rest):
-        counts.append(edges.count())
-        return confirm(edges, *rest)
+    def watch(name: str) -> list[int]:
+        counts, step = [], getattr(near_duplicates, name)
+        monkeypatch.setattr(near_duplicates, name, lambda rows, *rest: counts.append(rows.count()) or step(rows, *rest))
+        return counts
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
-    return counts
+    return watch
 
 
 @pytest.mark.parametrize("union", [4, 40, 2000])
@@ -68,7 +67,7 @@ def test_shingles_depend_on_word_order_but_not_on_ascii_case_or_spacing():
 
 
 def test_components_of_a_long_path_a_large_star_and_random_links(spark, monkeypatch):
-    monkeypatch.setattr(find_hot_keys, "__defaults__", (50,))
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
     chosen = random.Random(0)
     links = [*pairwise(range(40)), *((999, leaf) for leaf in range(700, 800)), (5, 5), (1, 2)]
     links += [(chosen.randrange(100, 300), chosen.randrange(100, 300)) for _ in range(120)]
@@ -90,26 +89,25 @@ def test_odd_rows_chains_and_pairs_at_the_threshold_equal_brute_force(spark):
     assert [doc_id for doc_id, _, _, kept in found if not kept] == [5, 17, 18, 19, 20, 31, 41]
 
 
-def test_members_that_are_alike_but_unlike_every_first_centre_are_linked(spark, monkeypatch, edges_by_round):
-    class OneBucket(Sketcher):
-        def signature(self, shingles):
-            return np.zeros(240, np.uint64)
-
-    monkeypatch.setattr(near_duplicates, "Sketcher", OneBucket)
-    monkeypatch.setattr(find_hot_keys, "__defaults__", (20,))
-    # Fragments are small enough to be centres first, and lie wholly within other documents.
-    story = prose(1, 400)
-    rows = [(n, story[9 * n : 9 * n + 12]) for n in range(40)] + [(50, story), (51, story[:-9]), (52, story[9:])]
+def test_no_link_is_lost_in_a_cloud_of_variants_around_the_threshold(spark, monkeypatch, rows_given_to):
+    monkeypatch.setattr(set_blocks, "DOCUMENTS_PER_SLICE", 10)
+    monkeypatch.setattr(set_blocks, "COLUMNS_PER_PRODUCT", 16)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    passes, story, chosen = rows_given_to("link_slices"), prose(1, 90), random.Random(0)
+    # Two variants are alike only if their edits happen to lie close together.
+    edits = [chosen.sample(range(90), 2) for _ in range(200)]
+    rows = [(n, [f"e{n}" if place in edits[n] else word for place, word in enumerate(story)]) for n in range(200)]
     assert collected(near_duplicate_classes(documents(spark, rows))) == brute_force(rows)
-    assert len(edges_by_round) == 3
+    assert len(passes) == 2
 
 
-def test_large_groups_and_shared_passages_cost_few_edges(spark, edges_by_round):
+def test_large_groups_cost_few_edges_and_shared_passages_no_blocks(spark, rows_given_to):
+    edges, in_blocks = rows_given_to("_confirm"), rows_given_to("link_slices")
     story, passage = prose(1, 300), prose(2, 60)
     copies = [(n, story[: n - 1000] + ["edit"] + story[n - 999 :]) for n in range(1000, 1300)]
-    docs = documents(spark, copies + [(n, passage + prose(n, 25)) for n in range(10, 610)] + [(1, None), (None, "x")])
+    docs = documents(spark, copies + [(n, passage + prose(n, 14)) for n in range(10, 610)] + [(1, None), (None, "x")])
     assert kept_ids(drop_near_duplicates(docs), docs) == [None, 1, *range(10, 610), 1000]
-    assert sum(edges_by_round) < 15 * 900
+    assert edges[0] < 15 * 900 and sum(in_blocks) == 0
 
 
 def test_an_empty_table_stays_empty(spark):
