@@ -51,6 +51,7 @@ LEDGER = Table(
     "build_number string, created_at timestamp_ntz",
 )
 EXAMPLES = Table("question_examples", "row_id bigint, question_text string, target int")
+WORD_ORDER_EXAMPLES = Table("word_order_examples", EXAMPLES.schema)
 SCORES = Table("example_scores", "row_id bigint, build_number string, score double, scored_at timestamp_ntz")
 TOKENIZER = Table("tokenizer_words", "token string, token_id bigint, count bigint")
 WORD_VECTORS = Table("word_vectors", "token_id bigint, vector array<float>")
