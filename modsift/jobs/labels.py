@@ -21,13 +21,14 @@ def merge_decisions(updates: Warehouse, path: Location, allow_list: str = DEFAUL
     """Upsert the labels that follow from the deletions and approvals in ``updates``.
 
     The merge keeps each question's highest target, so decisions may arrive twice or in any order.
+    Only labels that change are written.
     Returns the new table with each row's ``change``: 'inserted', 'relabelled' or 'kept'.
     """
     table = label_table(updates.spark, path)
-    before = table.read()
+    before = table.read().withColumnRenamed("target", "stored")
     decisions = moderation_labels(updates.questions, updates.reasons, updates.premoderation, allow_list)
-    table.upsert(decisions)
-    compared = table.read().join(before.withColumnRenamed("target", "stored"), "question_id", "left")
+    table.upsert(decisions.join(before, "question_id", "left").where("target > coalesce(stored, -1)").drop("stored"))
+    compared = table.read().join(before, "question_id", "left")
     return compared.selectExpr(
         "question_id",
         "target",

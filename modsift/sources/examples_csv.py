@@ -1,6 +1,7 @@
 """Labelled examples as CSV files whose text may hold quotes, commas and line breaks.
 
-A file with quoted line breaks cannot be split, so reading is as parallel as there are files.
+A file with quoted line breaks cannot be split, so reading is as parallel as there are files. With
+``multi_line=False`` one file is read by many tasks, and a record with a line break is reported as malformed.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 PARSING = {
-    "multiLine": "true",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "broken",
     # Left unset, this is the NUL character, which would then vanish from quoted text.
@@ -50,12 +50,12 @@ def _whole_number(field: Column, kind: str) -> Column:
     return F.regexp_replace(field, r"\.0+$", "").try_cast(kind)
 
 
-def parse_examples_csv(spark: SparkSession, path: Location) -> DataFrame:
+def parse_examples_csv(spark: SparkSession, path: Location, multi_line: bool = True) -> DataFrame:
     """Every record as an example, with ``malformed`` giving the file and content of a bad one.
 
     Fields are taken by position, so the header of the id column may say anything.
     """
-    records = spark.read.options(**DIALECT, **PARSING).csv(str(path), FIELDS)
+    records = spark.read.options(**DIALECT, **PARSING, multiLine=multi_line).csv(str(path), FIELDS)
     target_field = F.nullif(F.btrim("target", F.lit(' \r"')), F.lit(""))
     row_id = _whole_number(F.col("row_id"), "bigint")
     target = _whole_number(target_field, "int")
@@ -70,9 +70,9 @@ def parse_examples_csv(spark: SparkSession, path: Location) -> DataFrame:
     )
 
 
-def read_examples_csv(spark: SparkSession, path: Location) -> DataFrame:
+def read_examples_csv(spark: SparkSession, path: Location, multi_line: bool = True) -> DataFrame:
     """The examples, parsed once into a splittable table. Malformed records fail the read."""
-    parsed = materialize(parse_examples_csv(spark, path), "examples")
+    parsed = materialize(parse_examples_csv(spark, path, multi_line), "examples")
     count, first = parsed.agg(F.count("malformed"), F.min("malformed")).first()
     if count:
         raise MalformedRecordsError(f"{count} malformed records in {path}, such as {first!r:.300}")

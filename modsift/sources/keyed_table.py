@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from modsift.sources.folders import Folder, Location, replace_table
 from modsift.sources.scratch import small_frame
 
-STATE_PREFIX = "state-"
+STATE_PREFIX, DELTA_PREFIX = "state-", "delta-"
+MAX_DELTAS = 30
+
+
+def _number(part: Folder) -> int:
+    return int(part.name.partition("-")[2])
 
 
 class KeyedTable:
-    """One row per key, stored as numbered states of which the highest counts.
+    """One row per key, stored as a full state and the numbered deltas after it, which are combined on read.
 
     ``combine`` is the aggregate, such as ``max`` or ``sum``, that merges a new value with a stored one.
-    A state appears by one rename once it is complete, so a stopped upsert leaves the previous one
-    readable. There is one writer at a time.
+    Each part appears by one rename once it is complete, so a stopped upsert leaves the table as it
+    was. There is one writer at a time.
     """
 
     def __init__(
@@ -29,20 +35,32 @@ class KeyedTable:
         self.combine = combine
 
     def upserts_done(self) -> int:
-        states = self.folder.children(STATE_PREFIX)
-        return int(states[-1].name.removeprefix(STATE_PREFIX)) if states else 0
+        return max(map(_number, self._parts()), default=0)
 
     def read(self) -> DataFrame:
-        done = self.upserts_done()
-        return self._state(done).read_parquet(self.schema) if done else small_frame(self.folder.spark, [], self.schema)
+        parts = [part.read_parquet(self.schema) for part in self._parts()]
+        return self._combined(parts) if parts else small_frame(self.folder.spark, [], self.schema)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Write the next state. The one before it stays for readers that are still at work."""
-        done, both = self.upserts_done(), self.read().unionByName(rows)
-        values = (self.combine(column).alias(column) for column in both.columns if column not in self.keys)
-        replace_table(both.groupBy(self.keys).agg(*values), self._state(done + 1))
-        if self._state(done - 1).made_by_this_run():
-            self._state(done - 1).discard()
-
-    def _state(self, number: int) -> Folder:
-        return self.folder / f"{STATE_PREFIX}{number:010d}"
+        """Write the rows as a delta, leaving all stored files untouched. After ``MAX_DELTAS``, write a new state.
+
+        The parts that a new state replaces stay until the next one, for readers that are still at work.
+        """
+        parts, number = self._parts(), f"{self.upserts_done() + 1:010d}"
+        if parts and len(parts) <= MAX_DELTAS:
+            replace_table(self._combined([rows]), self.folder / f"{DELTA_PREFIX}{number}")
+            return
+        replace_table(self._combined([self.read(), rows]), self.folder / f"{STATE_PREFIX}{number}")
+        for part in self.folder.children(STATE_PREFIX) + self.folder.children(DELTA_PREFIX):
+            if parts and _number(part) < _number(parts[0]) and part.made_by_this_run():
+                part.discard()
+
+    def _parts(self) -> list[Folder]:
+        """The newest state and the deltas after it."""
+        state = self.folder.children(STATE_PREFIX)[-1:]
+        return state + [delta for delta in self.folder.children(DELTA_PREFIX) if _number(delta) > _number(state[0])]
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, parts, small_frame(self.folder.spark, [], self.schema))
+        values = (self.combine(column).alias(column) for column in rows.columns if column not in self.keys)
+        return rows.groupBy(self.keys).agg(*values)

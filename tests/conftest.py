@@ -11,13 +11,14 @@ from tests.samples import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it gains.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(
         "modsift tests",
         {
             "spark.master": "local[4,2]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",

@@ -14,8 +14,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from modsift.functions.times import moment
-from modsift.operators.size_gate import latest_exports, own_exports
-from modsift.sources import folders
+from modsift.operators.size_gate import OWN_ROWS, latest_exports, own_exports
+from modsift.sources import folders, keyed_table
 from modsift.sources.examples_csv import (
     MalformedRecordsError,
     parse_examples_csv,
@@ -99,6 +99,18 @@ def test_malformed_csv_records_are_reported(spark, tmp_path):
         read_examples_csv(spark, tmp_path)
 
 
+def test_a_csv_file_of_single_lines_is_read_by_several_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    examples = [row for row in awkward_examples() if "\n" not in (row[1] or "")]
+    write_examples_csv(frame(spark, EXAMPLES, examples), tmp_path / "csv", files=1)
+    assert parse_examples_csv(spark, tmp_path / "csv", multi_line=False).rdd.getNumPartitions() > 3
+    found = read_examples_csv(spark, tmp_path / "csv", multi_line=False)
+    assert tuples(found) == [(i, text or None, y) for i, text, y in examples]
+    (tmp_path / "break.csv").write_text('id,question_text,target\n1,"a\n2,b,0\nc",1\n')
+    with pytest.raises(MalformedRecordsError, match="break.csv"):
+        read_examples_csv(spark, tmp_path / "break.csv", multi_line=False)
+
+
 def write_keras_tokenizer(path, **changes) -> None:
     config = {
         "num_words": 10_000,
@@ -143,7 +155,9 @@ def test_a_ledger_keeps_every_row_intact(spark, ledger):
     ledger.append(frame(spark, LEDGER, old))
     ledger.append(frame(spark, LEDGER, new))
     assert tuples(ledger.read()) == old + new
-    assert values(latest_exports(own_exports(ledger.read())), "count") == [1, 2**40]
+    assert values(latest_exports(own_exports(ledger.read(**OWN_ROWS))), "count") == [1, 2**40]
+    if isinstance(ledger, JdbcLedger):
+        assert ledger.read(service="another's").isEmpty()
 
 
 def test_upserts_combine_by_key_and_a_failed_one_changes_nothing(spark, tmp_path):
@@ -153,7 +167,20 @@ def test_upserts_combine_by_key_and_a_failed_one_changes_nothing(spark, tmp_path
     with pytest.raises(PySparkException):
         table.upsert(failing(small_frame(spark, [("a", 100)], table.schema)))
     assert tuples(table.read()) == [("a", 1), ("b", 12), ("c", 23)]
-    assert [state.name for state in table.folder.children()] == ["state-0000000002", "state-0000000003"]
+    assert [part.read_parquet().count() for part in table.folder.children()] == [2, 1, 2]
+
+
+def test_an_upsert_leaves_stored_files_untouched_until_the_deltas_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_DELTAS", 1)
+    table = KeyedTable(spark, tmp_path, "id bigint, total bigint", ["id"], F.sum)
+    table.upsert(spark.range(100).withColumn("total", F.lit(0)))
+    stored = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    for upserts in range(2, 6):
+        assert all(file.stat().st_mtime_ns == written for file, written in stored.items())
+        table.upsert(small_frame(spark, [(7, 1)], table.schema))
+        assert table.upserts_done() == upserts
+    assert tuples(table.read()) == [(key, 4 * (key == 7)) for key in range(100)]
+    assert {part.name for part in tmp_path.iterdir()} == {"state-0000000003", "delta-0000000004", "state-0000000005"}
 
 
 def test_replacing_a_table_of_this_run_leaves_nothing_behind(spark, tmp_path):
