@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from modsift.functions.times import moment, utc_now
 from modsift.operators.catalogue import SNAPSHOT_BUILD, Dataset
 from modsift.operators.labelling import LABELLED_SCHEMA
-from modsift.operators.size_gate import OK, latest_exports, ledger_entries, own_exports, size_verdicts
+from modsift.operators.size_gate import OK, OWN_ROWS, latest_exports, ledger_entries, own_exports, size_verdicts
 from modsift.sources.folders import Folder, Location, settle_replacement, unique_name
 from modsift.sources.ledger import Ledger
 from modsift.sources.scratch import small_frame
@@ -36,6 +36,7 @@ from modsift.sources.scratch import small_frame
 log = logging.getLogger(__name__)
 
 VISIBLE, PREVIOUS, WITHDRAWN = "parquet", "_previous", "_withdrawn"
+STAGING_PREFIX = "_staging-"
 PENDING_NOTE, EXPORT_NOTE = "_pending.json", "_export.json"
 
 
@@ -68,6 +69,7 @@ class Publisher:
     """Publishes one build's datasets below ``root``.
 
     ``files`` is the most files that a dataset is written to; by default it follows the data's size.
+    Copies that another run wrote are moved aside, never deleted; ``retired`` gives their paths and bytes.
     """
 
     def __init__(
@@ -85,6 +87,7 @@ class Publisher:
         self.ledger = ledger
         self.build = build
         self.files = files
+        self.retired: dict[str, int] = {}
 
     def for_build(self, build: str) -> Publisher:
         return Publisher(self.spark, self.root, self.ledger, build, self.files)
@@ -145,7 +148,7 @@ class Publisher:
             .groupBy("label")
             .agg(F.count("*").alias("published_rows"), F.count_distinct("question_id").alias("questions"))
         )
-        recorded = latest_exports(own_exports(self.ledger.read())).select("dataset", "count")
+        recorded = latest_exports(own_exports(self.ledger.read(**OWN_ROWS))).select("dataset", "count")
         return (
             checks.join(found, "label", "left")
             .fillna({"published_rows": 0, "questions": 0})
@@ -158,14 +161,19 @@ class Publisher:
         """Settle a stopped publish of these datasets, so that what is visible is what the ledger records."""
         for dataset in datasets:
             base = self.root / dataset.folder(self.build)
-            (base / WITHDRAWN).discard()
+            self._note_retired((base / WITHDRAWN).discard())
             pending = base / VISIBLE / PENDING_NOTE
             if pending.exists() and not self._is_recorded(pending.read_json()):
                 log.warning("%s was never recorded and is withdrawn", base / VISIBLE)
                 (base / VISIBLE).move_to(base / WITHDRAWN)
             self._finish(dataset)
         for leftover in self.root.children(self._work_prefix(datasets)):
-            leftover.discard()
+            self._note_retired(leftover.discard())
+
+    def _note_retired(self, kept: Folder | None) -> None:
+        if kept is not None:
+            self.retired[str(kept)] = kept.size()
+            log.warning("%s holds %d bytes that no reader needs", kept, self.retired[str(kept)])
 
     def _check_paths(self, datasets: Sequence[Dataset]) -> None:
         if nested := [dataset.name for dataset in datasets if "/" in dataset.name]:
@@ -181,7 +189,7 @@ class Publisher:
     def _work_prefix(self, datasets: Collection[Dataset]) -> str:
         """A restart finds its own work folders by this, and leaves those of other exports alone."""
         paths = "\n".join(sorted(self.path(dataset) for dataset in datasets))
-        return f"_staging-{hashlib.sha256(paths.encode()).hexdigest()[:16]}"
+        return f"{STAGING_PREFIX}{hashlib.sha256(paths.encode()).hexdigest()[:16]}"
 
     def _stage(
         self,
@@ -213,7 +221,7 @@ class Publisher:
         return small_frame(self.spark, sizes, "slot int, dataset string, row_count bigint, upper_bound bigint")
 
     def _check_sizes(self, datasets: Sequence[Dataset], sizes: DataFrame) -> list[Outcome]:
-        verdicts = size_verdicts(sizes, self.ledger.read()).collect()
+        verdicts = size_verdicts(sizes, self.ledger.read(**OWN_ROWS)).collect()
         now = utc_now()
         return [
             Outcome(
@@ -265,7 +273,7 @@ class Publisher:
     def _is_recorded(self, note: Mapping) -> bool:
         # A SQL ledger may keep whole seconds only.
         since = datetime.fromisoformat(note["created_at"]).replace(microsecond=0)
-        matches = own_exports(self.ledger.read()).where(F.col("created_at") >= moment(since))
+        matches = own_exports(self.ledger.read(**OWN_ROWS)).where(F.col("created_at") >= moment(since))
         for column in ("dataset", "build_number", "count"):
             matches = matches.where(F.col(column) == note[column])
         return not matches.isEmpty()
@@ -274,5 +282,5 @@ class Publisher:
         base = self.root / dataset.folder(self.build)
         if (base / VISIBLE / PENDING_NOTE).exists():
             (base / VISIBLE / PENDING_NOTE).move_to(base / VISIBLE / EXPORT_NOTE)
-        settle_replacement(base / VISIBLE, base / PREVIOUS)
-        (base / WITHDRAWN).discard()
+        self._note_retired(settle_replacement(base / VISIBLE, base / PREVIOUS))
+        self._note_retired((base / WITHDRAWN).discard())

@@ -47,6 +47,13 @@ class Dataset:
 NEGATIVE_DATASET = Dataset(NEGATIVE, NEGATIVE_NAME)
 
 
+def version_path() -> Column:
+    """``Dataset.folder`` for the ``dataset`` and ``build_number`` of a ledger row."""
+    prefix = F.when(F.col("dataset") == NEGATIVE_NAME, FOLDER_PREFIXES[NEGATIVE]).otherwise(FOLDER_PREFIXES[POSITIVE])
+    slug = F.regexp_replace("dataset", LEFT_OUT_OF_FOLDER_NAMES, "")
+    return F.concat(prefix, slug, F.lit(f"{FOLDER_SUFFIX}/"), "build_number")
+
+
 def listed_names(allow_list: str) -> list[str]:
     """The lower-case dataset names in a list such as ``"question.spam, Question.Insult"``."""
     names = set()

@@ -62,9 +62,21 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self._file_system.makeQualified(self._handle).getParent().toString())
 
+    @property
+    def absolute_path(self) -> str:
+        """The path from the root of its file system."""
+        return self._file_system.makeQualified(self._handle).toUri().getPath()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._handle).isDirectory()
+
+    def size(self) -> int:
+        """The bytes of all files below this path."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def _names(self) -> Iterator[str]:
         listing = self._file_system.listStatus(self._handle) if self.exists() else ()
         return (status.getPath().getName() for status in listing)
@@ -102,14 +114,16 @@ class Folder:
         if not self._file_system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self} to {target}")
 
-    def discard(self) -> None:
-        """Delete the folder if this run made it; otherwise keep it under ``_retired`` beside its place."""
+    def discard(self) -> Folder | None:
+        """Delete the folder if this run made it; otherwise keep it under ``_retired`` and return that place."""
         if self.made_by_this_run():
             self._file_system.delete(self._handle, True)
         elif self.exists():
             kept = self.parent / RETIRED / unique_name(self.name.lstrip("_"))
             self.move_to(kept)
             log.warning("%s was written by another run and is kept as %s", self, kept)
+            return kept
+        return None
 
     def read_parquet(self, schema: str | StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -163,14 +177,13 @@ def replacing(target: Folder) -> Iterator[Folder]:
         draft.discard()
 
 
-def settle_replacement(target: Folder, previous: Folder) -> None:
-    """Put a set-aside copy back if nothing took its place, and let it go if something did."""
-    if not previous.exists():
-        return
+def settle_replacement(target: Folder, previous: Folder) -> Folder | None:
+    """Put a set-aside copy back if nothing took its place, and discard it if something did."""
     if target.exists():
-        previous.discard()
-    else:
+        return previous.discard()
+    if previous.exists():
         previous.move_to(target)
+    return None
 
 
 def replace_table(rows: DataFrame, path: Location, files: int | None = None) -> DataFrame:
