@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from modsift.functions.scores import OPERATING_THRESHOLD
 from modsift.functions.sequences import ENDS, Padding
 from modsift.jobs import exports, features, labels, release, reports, scoring, training
+from modsift.jobs.deployment import Production
 from modsift.jobs.publisher import Publisher
+from modsift.jobs.store_audit import audit_store
 from modsift.models.epochs import Schedule
 from modsift.models.recipe import Method, Recipe
 from modsift.operators.audits import warehouse_faults
@@ -28,8 +30,8 @@ from modsift.operators.vocabulary import MAX_FEATURES, Vocabulary
 from modsift.plans.registry import named_queries
 from modsift.session import build_session
 from modsift.sources.examples_csv import read_examples_csv
-from modsift.sources.folders import replace_table
-from modsift.sources.ledger import JdbcLedger, ParquetLedger
+from modsift.sources.folders import Folder, replace_table
+from modsift.sources.ledger import JdbcLedger, Ledger, ParquetLedger
 from modsift.sources.tables import EXAMPLES, SCORES, WORD_VECTORS, Warehouse, read_parquet
 from modsift.sources.tokenizers import read_tokenizer
 from modsift.streaming import datasets, predictions
@@ -63,7 +65,11 @@ def _options() -> dict[str, dict]:
         "min-rating": {"default": Curation.min_rating, "type": float},
         "stop-tags": {"default": Curation.stop_tags, "nargs": "*", "help": "replaces the built-in stop list"},
         "examples": {"help": "file or folder of labelled examples"},
-        "format": {"default": "parquet", "choices": ("parquet", "csv"), "help": "format of the examples"},
+        "format": {
+            "default": "parquet",
+            "choices": ("parquet", "csv", "csv-lines"),
+            "help": "format of the examples; csv-lines has no line breaks in a record, and is read in parallel",
+        },
         "tokenizer": {"help": "Parquet table of token, token_id and count, or a Keras tokenizer's .json file"},
         "vectors": {"help": "Parquet table of token_id and vector"},
         "method": {"default": Method.TOKEN_COUNTS.value, "choices": [method.value for method in Method]},
@@ -73,7 +79,7 @@ def _options() -> dict[str, dict]:
         "padding": {"default": Padding.padding, "choices": ENDS},
         "truncating": {"default": Padding.truncating, "choices": ENDS},
         "epochs": {"default": Schedule.max_epochs, "type": int, "help": "most epochs before stopping"},
-        "workers": {"default": None, "type": int, "help": "tasks that train side by side"},
+        "workers": {"default": Schedule.workers, "type": int, "help": "tasks that train side by side"},
         "seed": {"default": SEED, "type": int},
         "archive": {"help": "folder that keeps each build's model and report"},
         "from-training": {"default": False, "action": "store_true", "help": "reuse the build's datasets"},
@@ -114,13 +120,15 @@ def command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
+def _ledger(spark: SparkSession, args: Namespace) -> Ledger:
+    if not args.ledger.startswith("jdbc:"):
+        return ParquetLedger(spark, args.ledger)
+    options = json.loads(args.ledger_options.read_text()) if args.ledger_options else None
+    return JdbcLedger(spark, args.ledger, args.ledger_table, options)
+
+
 def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
-    if args.ledger.startswith("jdbc:"):
-        options = json.loads(args.ledger_options.read_text()) if args.ledger_options else None
-        ledger = JdbcLedger(spark, args.ledger, args.ledger_table, options)
-    else:
-        ledger = ParquetLedger(spark, args.ledger)
-    return Publisher(spark, args.target, ledger, args.build, args.files)
+    return Publisher(spark, args.target, _ledger(spark, args), args.build, args.files)
 
 
 def _curation(args: Namespace) -> Curation:
@@ -149,9 +157,9 @@ def _recipe(spark: SparkSession, args: Namespace) -> Recipe:
 
 
 def _examples(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.format == "csv":
-        return read_examples_csv(spark, args.examples)
-    return read_parquet(spark, args.examples, EXAMPLES)
+    if args.format == "parquet":
+        return read_parquet(spark, args.examples, EXAMPLES)
+    return read_examples_csv(spark, args.examples, multi_line=args.format == "csv")
 
 
 def _runner(args: Namespace) -> StreamRunner:
@@ -191,6 +199,14 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return exports.refresh_daily(warehouse, _publisher(spark, args), args.reason, {args.day: args.build})
 
 
+@command("audit", "target ledger ledger-table ledger-options output")
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare every published version with the ledger, and list staged and retired copies."""
+    found, output = audit_store(spark, args.target, _ledger(spark, args)), Folder(spark, args.output)
+    replace_table(found.leftovers, output / "leftovers")
+    return replace_table(found.versions, output / "versions").groupBy("status").count()
+
+
 @command("merge-labels", "warehouse output positives")
 def merge_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert the labels from a dump's deletions and approvals into a stored label table."""
@@ -231,6 +247,12 @@ def release_build(spark: SparkSession, args: Namespace) -> None:
         release.release_build(warehouse, publisher, args.archive, args.positives, _curation(args), recipe)
 
 
+@command("deploy", "archive build")
+def deploy(spark: SparkSession, args: Namespace) -> None:
+    """Put an archived build's model into production."""
+    Production(spark, args.archive).deploy(args.build)
+
+
 @command("train-per-reason", f"warehouse reasons output {CURATION} {RECIPE}")
 def train_per_reason(spark: SparkSession, args: Namespace) -> None:
     """Train one classifier per deletion reason against the shared negatives."""
@@ -284,6 +306,14 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+@command("stream-production", f"inbox archive threshold {STREAMING}")
+def stream_production(spark: SparkSession, args: Namespace) -> None:
+    """Score arriving questions with whichever build is in production."""
+    predictions.stream_production_scores(
+        Production(spark, args.archive), args.inbox, args.output, _runner(args), args.threshold
+    ).awaitTermination()
+
+
 @command("stream-confusion", f"inbox examples format threshold {STREAMING}")
 def stream_confusion(spark: SparkSession, args: Namespace) -> None:
     """Keep each build's daily confusion counts current from arriving predictions."""

@@ -25,10 +25,13 @@ def _bit(hashed: str, word: int) -> str:
 
 
 class BloomFilter:
-    """The values of ``key`` in ``rows``. Probes must have the same type; a null is a value like any other."""
+    """The values of ``key`` in ``rows``. Probes must have the same type; a null is a value like any other.
 
-    def __init__(self, rows: DataFrame, key: Column | str, max_blocks: int = MAX_BLOCKS):
-        self._size = min(max(ceil(rows.count() / KEYS_PER_BLOCK), 1), max_blocks)
+    It is sized for about so many ``keys``, by default one per row.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column | str, max_blocks: int = MAX_BLOCKS, keys: int | None = None):
+        self._size = min(max(ceil((keys or rows.count()) / KEYS_PER_BLOCK), 1), max_blocks)
         self._blocks = (
             rows.select(F.xxhash64(key).alias("hashed"))
             .groupBy(F.expr(f"pmod(hashed, {self._size}) AS number"))
@@ -49,3 +52,17 @@ class BloomFilter:
     def possible_hits(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """All rows whose key is in the filter, and a few others."""
         return self.split(rows, key)[0]
+
+
+def prefilter(table: DataFrame, column: str, wanted: DataFrame, among: str | None = None) -> DataFrame:
+    """Cut a table down at its scan to about the ids in the wanted column of that name, or of the name ``among``.
+
+    The ids' range skips files, and a Bloom filter drops nearly all other rows; callers still join exactly.
+    If no id is wanted, the table isn't read at all.
+    """
+    ids = among or column
+    lowest, highest, count = wanted.agg(F.min(ids), F.max(ids), F.count(ids)).first()
+    if not count:
+        return table.limit(0)
+    in_range = table.where(F.col(column).between(lowest, highest))
+    return BloomFilter(wanted, ids, keys=count).possible_hits(in_range, column)

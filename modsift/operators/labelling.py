@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import joined_text
+from modsift.operators.bloom import prefilter
 from modsift.operators.catalogue import DEFAULT_POSITIVES, LABEL_PREFIX, NEGATIVE_LABEL, is_listed
 from modsift.operators.evidence import IS_APPROVAL, IS_LIVE, Curation, assess_questions, legitimate_questions
-from modsift.operators.partitioning import Prefilter
 from modsift.operators.questions import cleaned_columns, distinct_questions, question_text
-from modsift.operators.skew import count_copies, repeat_rows
+from modsift.operators.skew import COPIES_PER_CHUNK, count_copies, repeat_rows
 from modsift.sources.scratch import small_frame
 from modsift.sources.tables import PREMODERATION, Warehouse
 
@@ -25,16 +25,19 @@ LABELLED_SCHEMA = "question_id bigint, label string, decoded_title string, decod
 def label_questions(questions: DataFrame, labels: DataFrame) -> DataFrame:
     """One cleaned row per pair of a question row and a row of ``question_id`` and ``label``.
 
-    Repeats on both sides multiply, but they cross the join as counts and expand only at the end.
+    Repeats on both sides multiply, but they cross the join as counts and expand only at the end. That
+    happens in place, so text is shuffled once; only very large groups of copies are spread out first.
     """
-    questions = Prefilter(labels).apply(questions, "id", among="question_id")
+    questions = prefilter(questions, "id", labels, among="question_id")
     texts = questions.groupBy(F.col("id").alias("question_id")).agg(
         F.first("title").alias("title"), F.first("body").alias("body"), F.count("*").alias("question_copies")
     )
     pairs = texts.join(count_copies(labels, "question_id", "label"), "question_id").select(
         "question_id", "label", *cleaned_columns(), F.expr("copies * question_copies AS copies")
     )
-    return repeat_rows(pairs, ["question_id", "label"])
+    is_large = F.col("copies") > COPIES_PER_CHUNK
+    ordinary = pairs.where(~is_large).selectExpr("*", "explode(sequence(1L, copies)) AS copy").drop("copies", "copy")
+    return ordinary.unionByName(repeat_rows(pairs.where(is_large), ["question_id", "label"]))
 
 
 def positive_dataset(questions: DataFrame, reasons: DataFrame, allow_list: str | None = None) -> DataFrame:

@@ -1,30 +1,8 @@
-"""Shortcuts that pay off only for small inputs, each behind a check of the input's size."""
+"""Small helpers for laying out work and working columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_IDS = 5_000_000
-
-
-class Prefilter:
-    """Cuts large tables down to the ids in ``wanted`` at their scan, before anything is shuffled.
-
-    The ids are broadcast only if ``wanted`` has at most ``max_ids`` rows. Otherwise tables pass
-    unchanged, so callers must still join them to ``wanted``.
-    """
-
-    def __init__(self, wanted: DataFrame, max_ids: int = MAX_BROADCAST_IDS):
-        self._wanted = wanted
-        self._is_small = wanted.count() <= max_ids
-
-    def apply(self, table: DataFrame, column: str, among: str | None = None) -> DataFrame:
-        """Keep the rows whose ``column`` occurs in the wanted column of that name, or of the name ``among``."""
-        if not self._is_small:
-            return table
-        ids = self._wanted.select(F.col(among or column).alias("wanted_id"))
-        return table.join(F.broadcast(ids), F.col(column) == F.col("wanted_id"), "left_semi")
 
 
 def across_cores(scanned: DataFrame, key: str) -> DataFrame:

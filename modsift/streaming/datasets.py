@@ -1,7 +1,7 @@
 """Growing the labelled datasets as moderation decisions and ratings arrive.
 
 Each batch runs the batch export's own operators, so the stream ends up with the same rows. It opens
-the warehouse anew, to see what was loaded since, and shuffles only the rows that concern it.
+the warehouse anew, to see what was loaded since, and reads only the range of ids that concerns it.
 """
 
 from __future__ import annotations
@@ -9,31 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from modsift.operators.bloom import prefilter
 from modsift.operators.catalogue import DEFAULT_POSITIVES, is_listed
 from modsift.operators.evidence import IS_APPROVAL, Curation, good_ratings, legitimate_questions
 from modsift.operators.labelling import LABELLED_SCHEMA, as_negatives, positive_dataset
-from modsift.operators.partitioning import Prefilter
-from modsift.sources.folders import Folder, Location, replace_table
-from modsift.sources.scratch import small_frame
+from modsift.operators.skew import find_hot_keys, skew_join
+from modsift.sources.folders import Location
 from modsift.sources.tables import PREMODERATION, RATINGS, REASONS, Warehouse
-from modsift.streaming.runner import StreamRunner
-
-BATCH_PREFIX = "batch="
+from modsift.streaming.runner import StreamRunner, read_batches
 
 
 def read_streamed_dataset(spark: SparkSession, path: Location) -> DataFrame:
-    """The rows of all batches that a stream has committed at ``path``."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        return small_frame(spark, [], LABELLED_SCHEMA)
-    return folder.read_parquet(LABELLED_SCHEMA).drop("batch")
-
-
-def _commit_batch(rows: DataFrame, output: Location, batch_id: int) -> None:
-    """A batch appears by one rename, so one that is replayed after a stop is either whole or absent."""
-    folder = Folder(rows.sparkSession, output) / f"{BATCH_PREFIX}{batch_id}"
-    if not folder.exists():
-        replace_table(rows, folder)
+    """The labelled rows that a stream has committed at ``path``."""
+    return read_batches(spark, path, LABELLED_SCHEMA)
 
 
 def stream_positives(
@@ -46,12 +34,10 @@ def stream_positives(
 ) -> StreamingQuery:
     """Append the labelled questions of the reason files that arrive in ``inbox``."""
 
-    def append(reasons: DataFrame, batch_id: int) -> None:
-        questions = Warehouse(reasons.sparkSession, warehouse_root).questions
-        _commit_batch(positive_dataset(questions, reasons).hint("rebalance"), output, batch_id)
+    def labelled(reasons: DataFrame) -> DataFrame:
+        return positive_dataset(Warehouse(reasons.sparkSession, warehouse_root).questions, reasons)
 
-    arriving = runner.read(spark, inbox, REASONS).where(is_listed(allow_list))
-    return runner.start(arriving.writeStream.foreachBatch(append))
+    return runner.append(runner.read(spark, inbox, REASONS).where(is_listed(allow_list)), output, labelled)
 
 
 def stream_negatives(
@@ -69,20 +55,20 @@ def stream_negatives(
     too late, and no state grows beside the dataset.
     """
 
-    def merge(evidence: DataFrame, batch_id: int) -> None:
-        resting, in_batch = Warehouse(evidence.sparkSession, warehouse_root), Prefilter(evidence)
+    def newly_qualified(batch: DataFrame) -> DataFrame:
+        resting = Warehouse(batch.sparkSession, warehouse_root)
+        stored = prefilter(read_streamed_dataset(resting.spark, output).select("question_id"), "question_id", batch)
+        evidence = skew_join(batch, stored, ["question_id"], find_hot_keys(batch, "question_id"), "left_anti")
         concerned = resting.replace(
             premoderation=evidence,
             ratings=evidence,
-            questions=in_batch.apply(resting.questions, "id", among="question_id"),
-            question_tags=in_batch.apply(resting.question_tags, "question_id"),
-            answers=in_batch.apply(resting.answers, "id", among="answer_id"),
+            questions=prefilter(resting.questions, "id", evidence, among="question_id"),
+            question_tags=prefilter(resting.question_tags, "question_id", batch),
+            answers=prefilter(resting.answers, "id", batch, among="answer_id"),
         )
-        stored = in_batch.apply(read_streamed_dataset(resting.spark, output), "question_id")
-        new = legitimate_questions(concerned, rules).join(stored, "question_id", "left_anti")
-        _commit_batch(as_negatives(new), output, batch_id)
+        return as_negatives(legitimate_questions(concerned, rules))
 
     approvals = runner.read(spark, approval_inbox, PREMODERATION).where(IS_APPROVAL)
     ratings = good_ratings(runner.read(spark, rating_inbox, RATINGS), rules.min_rating)
     arriving = approvals.unionByName(ratings, allowMissingColumns=True).drop("created_at")
-    return runner.start(arriving.writeStream.foreachBatch(merge))
+    return runner.append(arriving, output, newly_qualified)

@@ -1,27 +1,29 @@
 """Encoding and scoring questions as they arrive, and monitoring the deployed models.
 
-A copy of a question may arrive months late, so there is no watermark: the state is the set of ids
-seen, spread over the cluster by id. Rows meet that state after encoding, so text is never shuffled.
+A copy of a question may arrive months late, so there is no watermark: the stored ids are the memory of
+what has been seen. Each batch runs the batch operators, so any bundle that scores a table scores a stream.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modsift.functions.scores import OPERATING_THRESHOLD, predicted_class
 from modsift.functions.sequences import Padding
+from modsift.jobs.deployment import Production
 from modsift.models.bundle import Bundle
-from modsift.operators.partitioning import Prefilter
+from modsift.operators.bloom import prefilter
 from modsift.operators.predictions import daily_confusion, scored_rows
 from modsift.operators.questions import question_text
-from modsift.operators.skew import thin_copies
 from modsift.operators.vocabulary import Vocabulary
 from modsift.sources.folders import Location
 from modsift.sources.keyed_table import KeyedTable
 from modsift.sources.tables import QUESTIONS, SCORES
-from modsift.streaming.runner import StreamRunner
+from modsift.streaming.runner import StreamRunner, read_batches
 
 CONFUSION_SCHEMA = (
     "build_number string, score_date date, "
@@ -29,17 +31,27 @@ CONFUSION_SCHEMA = (
 )
 
 
-def _arriving_texts(spark: SparkSession, inbox: Location, runner: StreamRunner) -> DataFrame:
-    questions = runner.read(spark, inbox, QUESTIONS).select(F.col("id").alias("question_id"), "title", "body")
-    return thin_copies(questions, "question_id").select("question_id", question_text())
+def _unseen_texts(questions: DataFrame, output: Location) -> DataFrame:
+    """The cleaned text of each question that isn't stored yet. Markup is gone before any shuffle or Python step."""
+    stored = read_batches(questions.sparkSession, output, "question_id bigint")
+    texts = questions.select(F.col("id").alias("question_id"), question_text()).dropDuplicates(["question_id"])
+    return texts.join(prefilter(stored, "question_id", questions, among="id"), "question_id", "left_anti")
+
+
+def _decisions(texts: DataFrame, bundle: Bundle, threshold: float) -> DataFrame:
+    scores = bundle.score(texts, "question_id")
+    return scores.select("question_id", "score", predicted_class(threshold=threshold).alias("y_pred"))
 
 
 def stream_sequences(
     vocabulary: Vocabulary, inbox: Location, output: Location, runner: StreamRunner, padding: Padding = Padding()
 ) -> StreamingQuery:
     """Store each arriving question once, as the ``padded`` input of a model."""
-    encoded = vocabulary.encode_padded(_arriving_texts(vocabulary.table.sparkSession, inbox, runner), padding)
-    return runner.append(encoded.select("question_id", "padded").dropDuplicates(["question_id"]), output)
+
+    def encoded(questions: DataFrame) -> DataFrame:
+        return vocabulary.encode_padded(_unseen_texts(questions, output), padding, "question_id").drop("question_text")
+
+    return runner.append(runner.read(vocabulary.table.sparkSession, inbox, QUESTIONS), output, encoded)
 
 
 def stream_scores(
@@ -51,9 +63,33 @@ def stream_scores(
     threshold: float = OPERATING_THRESHOLD,
 ) -> StreamingQuery:
     """Store each arriving question's ``score`` and class ``y_pred`` once."""
-    scores = Bundle.load(spark, bundle_path).score(_arriving_texts(spark, inbox, runner))
-    distinct = scores.select("question_id", "score").dropDuplicates(["question_id"])
-    return runner.append(distinct.withColumn("y_pred", predicted_class(threshold=threshold)), output)
+    bundle = Bundle.load(spark, bundle_path)
+
+    def scored(questions: DataFrame) -> DataFrame:
+        return _decisions(_unseen_texts(questions, output), bundle, threshold)
+
+    return runner.append(runner.read(spark, inbox, QUESTIONS), output, scored)
+
+
+def stream_production_scores(
+    production: Production,
+    inbox: Location,
+    output: Location,
+    runner: StreamRunner,
+    threshold: float = OPERATING_THRESHOLD,
+) -> StreamingQuery:
+    """Score each question once, by the build in production when it first arrives, and record that build.
+
+    A deployment takes effect with the next batch, without a restart.
+    """
+    bundle_of = lru_cache(maxsize=1)(production.bundle)
+
+    def scored(questions: DataFrame) -> DataFrame:
+        build = production.build()
+        decisions = _decisions(_unseen_texts(questions, output), bundle_of(build), threshold)
+        return decisions.withColumn("build_number", F.lit(build))
+
+    return runner.append(runner.read(production.archive.spark, inbox, QUESTIONS), output, scored)
 
 
 def confusion_table(spark: SparkSession, path: Location) -> KeyedTable:
@@ -77,7 +113,7 @@ def stream_confusion(
     def upsert(scores: DataFrame, batch_id: int) -> None:
         table = confusion_table(scores.sparkSession, output)
         if batch_id >= table.upserts_done():
-            concerned = Prefilter(scores).apply(examples, "row_id")
+            concerned = prefilter(examples, "row_id", scores)
             table.upsert(daily_confusion(scored_rows(scores, concerned), threshold))
 
-    return runner.start(runner.read(examples.sparkSession, inbox, SCORES).writeStream.foreachBatch(upsert))
+    return runner.start(runner.read(examples.sparkSession, inbox, SCORES), output, upsert)

@@ -1,16 +1,29 @@
-"""How the streaming jobs read arriving files, and how they are started."""
+"""How the streaming jobs read arriving files, how they are started, and how their batches are stored."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from modsift.sources.folders import Location
+from modsift.sources.folders import Folder, Location, replace_table
+from modsift.sources.scratch import small_frame
 from modsift.sources.tables import Table
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+BATCH_PREFIX = "batch="
+OWNER_PREFIX = "_query-"
+
+
+class ForeignOutputError(ValueError):
+    """An output was written under another checkpoint, whose batch numbers mean other rows."""
+
+
+def read_batches(spark: SparkSession, path: Location, schema: str) -> DataFrame:
+    """The rows of all batches that a stream has committed at ``path``."""
+    folder = Folder(spark, path)
+    return folder.read_parquet(schema).drop("batch") if folder.holds_data() else small_frame(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -18,30 +31,49 @@ class StreamRunner:
     """A job that is restarted with the same ``checkpoint`` continues where it stopped.
 
     With an ``interval`` such as ``"1 minute"`` the job keeps running; without, it works through the
-    files that are there and ends. A job with state keeps for good the number of ``state_partitions``
-    that it first starts with, by default the session's shuffle partitions.
+    files that are there and ends.
     """
 
     checkpoint: Location
     files_per_batch: int = 1000
     interval: str | None = None
-    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, inbox: Location, table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(str(inbox))
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, arriving: DataFrame, output: Location, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Call ``write`` with each batch and its number, by which it can tell a replay.
+
+        A new checkpoint numbers its batches from 0 again. So the output notes the id of the query that
+        writes it, and any other query is refused.
+        """
+        folder = Folder(arriving.sparkSession, output)
+        metadata = Folder(arriving.sparkSession, self.checkpoint) / "metadata"
+
+        def own_note() -> Folder:
+            return folder / f"{OWNER_PREFIX}{metadata.read_json()['id']}"
+
+        if folder.holds_data() and not (metadata.exists() and own_note().exists()):
+            raise ForeignOutputError(f"{folder} was not written under the checkpoint {self.checkpoint}")
+
+        def claim_and_write(batch: DataFrame, number: int) -> None:
+            if not (note := own_note()).exists():
+                note.write_bytes(b"")
+            write(batch, number)
+
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        return writer.trigger(**trigger).option("checkpointLocation", str(self.checkpoint)).start()
-
-    def append(self, rows: DataFrame, output: Location) -> StreamingQuery:
-        """Append to a Parquet table exactly once; Spark's readers see only the committed files."""
-        settings = rows.sparkSession.conf
-        usual = settings.get(SHUFFLE_PARTITIONS)
-        # A query copies the session's settings when it starts.
-        settings.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return self.start(rows.writeStream.format("parquet").option("path", str(output)))
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual)
+        writer = arriving.writeStream.foreachBatch(claim_and_write).trigger(**trigger)
+        return writer.option("checkpointLocation", str(self.checkpoint)).start()
+
+    def append(
+        self, arriving: DataFrame, output: Location, new_rows: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Store each batch's ``new_rows`` exactly once: a batch appears by one rename, whole or not at all."""
+
+        def commit(batch: DataFrame, number: int) -> None:
+            folder = Folder(batch.sparkSession, output) / f"{BATCH_PREFIX}{number}"
+            if not folder.exists():
+                replace_table(new_rows(batch), folder)
+
+        return self.start(arriving, output, commit)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from modsift.jobs.publisher import Publisher
 from modsift.operators import evidence, labelling
+from modsift.operators.bloom import BloomFilter
 from modsift.operators.catalogue import NEGATIVE_DATASET
-from modsift.operators.partitioning import Prefilter
 from modsift.operators.sampling import upsample
 from modsift.operators.skew import find_hot_keys, repeat_rows, skew_join
 from modsift.plans import audits, catalogue, encoding, evaluation, examples, models, selection
@@ -134,10 +134,29 @@ def test_spark_splits_a_popular_tag_if_the_tags_are_too_many_to_broadcast(spark,
     assert "skew=true" in plan_of(joined)
 
 
-def test_ids_are_broadcast_only_while_they_are_few(spark):
-    table, wanted = spark.range(100), spark.range(10).toDF("question_id")
-    assert Prefilter(wanted, max_ids=10).apply(table, "id", among="question_id").count() == 10
-    assert Prefilter(wanted, max_ids=9).apply(table, "id", among="question_id") is table
+@pytest.mark.parametrize(("max_blocks", "most_false_hits"), [(1 << 20, 100), (1, 27_000)])
+def test_a_bloom_filter_of_any_size_misses_no_key(spark, max_blocks, most_false_hits):
+    table = spark.range(30_000)
+    possible, absent = BloomFilter(table.where("id % 10 = 0"), "id", max_blocks).split(table, "id")
+    hits, false_hits = possible.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert hits == 3000 and false_hits <= most_false_hits and absent.count() == 27_000 - false_hits
+
+
+def test_the_labelled_join_cuts_the_scan_and_shuffles_ordinary_text_once(spark, small_tables, settings, plan_of):
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(selection.positive_dataset(spark, small_tables))
+    ordinary = plan.partition("\n+- ")[0]
+    assert len(re.findall(r"ReadSchema: .*body", plan)) == 1 and "GreaterThanOrEqual(id," in ordinary
+    above_the_scan = ordinary[: re.search(r"FileScan .*body", ordinary).start()]
+    assert re.findall(r"Exchange|BroadcastHashJoin", above_the_scan) == ["Exchange", "BroadcastHashJoin"]
+
+
+def test_the_labelled_join_spreads_a_large_group_of_copies(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    questions = spark.range(400).selectExpr("if(id < 300, 0, id) AS id", "'a' AS title", "'b' AS body")
+    labels = spark.range(900).selectExpr("if(id < 300 OR id >= 400, 0, id) AS question_id", "'x' AS label")
+    labelled = labelling.label_questions(questions, labels)
+    assert labelled.count() == 300 * 800 + 100 and largest_task_share(labelled) < 0.2
 
 
 def test_tasks_that_fail_and_run_again_change_no_result(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from math import exp, nan
 from pathlib import Path
@@ -10,19 +11,23 @@ import numpy as np
 import pytest
 
 from modsift.functions.sequences import Padding
-from modsift.models.bundle import Bundle
+from modsift.jobs.deployment import Production
+from modsift.models.bundle import Bundle, BundleError
 from modsift.models.classifier import linear_on_mean_vectors
 from modsift.operators.vocabulary import Vocabulary
 from modsift.sources import tables as T
 from modsift.streaming import datasets, predictions
-from modsift.streaming.runner import StreamRunner
+from modsift.streaming.runner import ForeignOutputError, StreamRunner
 from tests.samples import RECENT, frame, question, tuples, values, write_table, write_tables
 
 LONG_AGO = datetime(2001, 1, 1)
 
 
 def deliver_and_run(folder: Path, start, *deliveries: dict) -> None:
-    """Run the job after each delivery. Every run loses its last commit, so the next replays that batch."""
+    """Run the job after each delivery. Every run loses its last commit, so the next replays that batch.
+
+    In the end, a new checkpoint over the same output must be refused.
+    """
     runner = StreamRunner(folder / "checkpoint")
     for number, delivery in enumerate(deliveries):
         for table, rows in delivery.items():
@@ -31,6 +36,8 @@ def deliver_and_run(folder: Path, start, *deliveries: dict) -> None:
         for commit in (folder / "checkpoint" / "commits").glob(f"*{number}*"):
             commit.unlink()
     start(runner).awaitTermination()
+    with pytest.raises(ForeignOutputError, match="not written under the checkpoint"):
+        start(StreamRunner(folder / "new-checkpoint"))
 
 
 def test_positives_repeat_only_as_their_reasons_do(spark, tmp_path):
@@ -64,6 +71,19 @@ def test_a_negative_is_added_once_whichever_stream_qualifies_it(spark, tmp_path)
     assert values(datasets.read_streamed_dataset(spark, tmp_path / "out"), "question_id") == [1, 2, 3]
 
 
+def test_a_batch_without_new_ids_reads_no_question(spark, tmp_path):
+    root = write_tables(tmp_path / "rest", {T.QUESTIONS: [question(1)]})
+    approvals, ratings, runner = tmp_path / "approvals", tmp_path / "ratings", StreamRunner(tmp_path / "checkpoint")
+    ratings.mkdir()
+    for number in range(2):
+        write_table(approvals / f"{number}.parquet", T.PREMODERATION, [(1, "Approved")])
+        datasets.stream_negatives(spark, root, approvals, ratings, tmp_path / "out", runner).awaitTermination()
+        # Corrupted on purpose: the schema at the end stays readable, but reading any row would fail.
+        questions = Path(root, "ask_question.parquet")
+        questions.write_bytes(b"PAR1" + b"\xff" * 200 + questions.read_bytes()[204:])
+    assert values(datasets.read_streamed_dataset(spark, tmp_path / "out"), "question_id") == [1]
+
+
 QUESTION_DELIVERIES = (
     {T.QUESTIONS: [question(1), question(1), question(2, created_at=LONG_AGO)]},
     {T.QUESTIONS: [question(2, created_at=LONG_AGO), question(3, None, None), (4,)]},
@@ -75,14 +95,17 @@ def vocabulary(spark):
     return Vocabulary(frame(spark, T.TOKENIZER, [("title", 1, 9), ("2", 2, 5)]), max_features=3)
 
 
-def test_each_question_is_encoded_once(spark, vocabulary, tmp_path):
+@pytest.mark.parametrize("max_broadcast_tokens", [1, 100])
+def test_each_question_is_encoded_once(spark, vocabulary, tmp_path, max_broadcast_tokens):
+    vocabulary = Vocabulary(vocabulary.table, 3, max_broadcast_tokens)
     inbox = tmp_path / T.QUESTIONS.name
     deliver_and_run(
         tmp_path,
         lambda runner: predictions.stream_sequences(vocabulary, inbox, tmp_path / "out", runner, Padding(2)),
         *QUESTION_DELIVERIES,
     )
-    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, [0, 1]), (2, [1, 2]), (3, [0, 1]), (4, [0, 0])]
+    stored = spark.read.parquet(str(tmp_path / "out")).drop("batch")
+    assert tuples(stored) == [(1, [0, 1]), (2, [1, 2]), (3, [0, 1]), (4, [0, 0])]
 
 
 def test_each_question_is_scored_once(spark, vocabulary, tmp_path):
@@ -94,7 +117,29 @@ def test_each_question_is_scored_once(spark, vocabulary, tmp_path):
         *QUESTION_DELIVERIES,
     )
     flagged = pytest.approx(1 / (1 + exp(-4)))
-    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, 0.5, 0), (2, flagged, 1), (3, 0.5, 0), (4, 0.5, 0)]
+    stored = spark.read.parquet(str(tmp_path / "out")).drop("batch")
+    assert tuples(stored) == [(1, 0.5, 0), (2, flagged, 1), (3, 0.5, 0), (4, 0.5, 0)]
+
+
+def test_a_deployment_decides_only_later_questions_and_a_bad_one_is_refused(spark, vocabulary, tmp_path):
+    model = linear_on_mean_vectors(np.zeros((3, 1)), [1.0], 0.0)
+    strict = linear_on_mean_vectors(np.zeros((3, 1)), [1.0], 9.0)
+    for build, classifier in {"1.1": model, "1.2": strict, "1.3": replace(model, trained=False)}.items():
+        Bundle(classifier, vocabulary).save(tmp_path / "archive" / build / "bundle")
+    builds = iter(["1.1", "1.2"])
+
+    def start(runner):
+        production = Production(spark, tmp_path / "archive")
+        if build := next(builds, None):
+            production.deploy(build)
+        for refused, complaint in (("1.3", "learned nothing"), ("1.4", "lacks")):
+            with pytest.raises(BundleError, match=complaint):
+                production.deploy(refused)
+        return predictions.stream_production_scores(production, tmp_path / T.QUESTIONS.name, tmp_path / "out", runner)
+
+    deliver_and_run(tmp_path, start, *QUESTION_DELIVERIES)
+    stored = tuples(spark.read.parquet(str(tmp_path / "out")), "question_id", "build_number", "y_pred")
+    assert stored == [(1, "1.1", 0), (2, "1.1", 0), (3, "1.2", 1), (4, "1.2", 1)]
 
 
 def test_late_predictions_count_towards_their_own_day(spark, tmp_path):
