@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SLICE_SIZE = 1 << 21
 REMEMBERED_MERGES = 1 << 17
 REMEMBERED_BYTES = 64
+NO_TOKEN = -1
 
 
 def _slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
@@ -53,12 +54,12 @@ class BytePairCodec:
         self._id_in_slot = np.empty(len(ranks), np.int32)
         self._id_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        self._merged = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        # By the id of a left part: its right parts and what they merge into. The extra last entry is that of NO_TOKEN.
+        self._merges: list[dict[int, int]] = [{} for _ in range(len(self.tokens) + 1)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     @classmethod
     def from_file(cls, path: str | PathLike, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -67,35 +68,41 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def whole_tokens(self, pieces: np.ndarray) -> np.ndarray:
-        """The first tier: the id of each pre-token that is in the vocabulary, and -1 for the others."""
+        """The first tier: the id of each pre-token that is in the vocabulary, and ``NO_TOKEN`` for the others."""
         ids = self._id_in_slot[self._hash.slots(pieces)]
-        return np.where(self.tokens.take(ids).to_numpy(zero_copy_only=False) == pieces, ids, -1)
+        return np.where(self.tokens.take(ids).to_numpy(zero_copy_only=False) == pieces, ids, NO_TOKEN)
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """The second tier. Of pairs with equal rank the leftmost merges first; outdated heap entries are skipped."""
-        merged = self._merged.get
+        merges, size = self._merges, len(piece)
         # The last entry pairs with nothing, and stands both after the end and, as index -1, before the start.
-        ids = [*map(self._byte_ids.__getitem__, piece), None]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
-        heap = [(rank, left) for left, rank in enumerate(map(merged, pairwise(ids))) if rank is not None]
+        ids = [*map(self._byte_ids.__getitem__, piece), NO_TOKEN]
+        before, after = [*range(-1, size)], [*range(1, size + 1)]
+        pair_ranks = [*map(dict.get, map(merges.__getitem__, ids), ids[1:])]
+        heap = [rank * size + left for left, rank in enumerate(pair_ranks) if rank is not None]
         heapify(heap)
         while heap:
-            rank, left = heappop(heap)
-            right = after[left]
-            if merged((ids[left], ids[right])) != rank:
+            entry = heappop(heap)
+            rank, left = entry // size, entry % size
+            if pair_ranks[left] != rank:
                 continue
-            ids[left], ids[right] = rank, None
+            previous, right = before[left], after[left]
+            ids[left], ids[right], pair_ranks[right] = rank, NO_TOKEN, None
             following = after[left] = after[right]
             before[following] = left
-            if (joined := merged((ids[before[left]], rank))) is not None:
-                heappush(heap, (joined, before[left]))
-            if (joined := merged((rank, ids[following]))) is not None:
-                heappush(heap, (joined, left))
-        return tuple([token for token in ids if token is not None])
+            pair_ranks[previous] = leftward = merges[ids[previous]].get(rank)
+            if leftward is not None:
+                heappush(heap, leftward * size + previous)
+            pair_ranks[left] = rightward = merges[rank].get(ids[following])
+            if rightward is not None:
+                heappush(heap, rightward * size + left)
+        return tuple([token for token in ids if token != NO_TOKEN])
 
     def _encode_slice(self, texts: pa.Array, remembered: Callable[[bytes], tuple[int, ...]]) -> pa.Array:
         """Each distinct pre-token is resolved once, and Arrow copies its ids to where it occurs."""
-        pieces = pa.array((self._pattern.findall(text.as_py()) for text in texts), pa.list_(pa.binary()))
+        # By default the interpreter lock is released and retaken for every match, which takes a third of the time.
+        found = (self._pattern.findall(text.as_py(), concurrent=False) for text in texts)
+        pieces = pa.array(found, pa.list_(pa.binary()))
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         resolved = [
