@@ -8,6 +8,7 @@ latent vectors are broadcast, and every document is compared with all of them by
 from __future__ import annotations
 
 import unicodedata
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -27,7 +28,7 @@ MIN_SCORE = 0.3
 WORD_TERMS, SHAPE_TERMS, DISTANCE_TERMS = 2048, 1024, 16
 TERM_KINDS = np.cumsum([WORD_TERMS, SHAPE_TERMS, 2 * DISTANCE_TERMS])
 TERMS = int(TERM_KINDS[-1])
-BLOCK_ROWS = 256
+BLOCK_ROWS = 128
 EXAMPLES_PER_TASK = 2500
 SVD_PASSES = 3
 EXTRA_DIMENSIONS = 16
@@ -112,15 +113,23 @@ def _weighted(frequencies: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.hstack([_unit_rows(kind) for kind in np.hsplit(frequencies * idf, TERM_KINDS[:-1])])
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+def _pack(text: str) -> bytes:
+    """Most frequencies are zero, so they are stored compressed and unpacked one block at a time."""
+    return zlib.compress(term_frequencies(text), 1)
+
+
+def _unpacked_blocks(packed: pa.Array) -> Iterator[np.ndarray]:
+    for start in range(0, len(packed), BLOCK_ROWS):
+        rows = map(zlib.decompress, packed[start : start + BLOCK_ROWS].to_pylist())
+        yield np.frombuffer(b"".join(rows), np.float32).reshape(-1, TERMS)
 
 
 def _sum_over(examples: DataFrame, term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The flattened sum of ``term`` over blocks of the examples' frequencies. Each task returns one sum."""
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(term(_matrix(batch["frequencies"], TERMS)).astype(np.float64).ravel() for batch in batches)
+        blocks = (block for batch in batches for block in _unpacked_blocks(batch["frequencies"]))
+        total = sum(term(block).astype(np.float64).ravel() for block in blocks)
         if np.ndim(total):
             yield pa.record_batch({"total": [total]})
 
@@ -153,7 +162,7 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, settings: Voting) -> Da
         .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
         .limit(settings.max_examples)
     )
-    frequencies = for_each_row(term_frequencies, "array<float>")
+    frequencies = for_each_row(_pack, "binary")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
@@ -179,11 +188,12 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: Voting = Vot
     basis = _latent_basis(examples, idf, settings)
 
     @F.arrow_udf("array<float>")
-    def latent(frequencies: pa.Array) -> pa.Array:
-        return pa.array(list(_unit_rows(_weighted(_matrix(frequencies, TERMS), idf) @ basis)))
+    def latent(packed: pa.Array) -> pa.Array:
+        blocks = (_unit_rows(_weighted(block, idf) @ basis) for block in _unpacked_blocks(packed))
+        return pa.array([vector for block in blocks for vector in block], pa.list_(pa.float32()))
 
     placed = examples.select("doc_id", "label", latent("frequencies").alias("vector")).toArrow().sort_by("doc_id")
-    vectors = _matrix(placed["vector"].combine_chunks(), basis.shape[1])
+    vectors = placed["vector"].combine_chunks().flatten().to_numpy().reshape(count, -1)
     return QualityModel(idf, basis, vectors, placed["label"].to_numpy(), settings.neighbours)
 
 
