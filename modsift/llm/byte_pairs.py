@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from modsift.llm.perfect_hash import PerfectHash
 from modsift.llm.texts import whole_text
+from modsift.operators.partitioning import unused_name
 
 # The pre-token pattern that the 50,000-token byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,6 +120,13 @@ class BytePairCodec:
             for part in _slices(texts, pc.binary_length(texts)):
                 yield self._encode_slice(part, remembered)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids: null if the list, or an id in it, is null or unknown."""
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens))), ids, None)
+        offsets = pc.subtract(lists.offsets, lists.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.tokens.take(known), mask=lists.is_null()), b"")
+
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add ``token_ids`` to every row, without a shuffle. A null text has none; special tokens are plain text."""
@@ -133,15 +141,23 @@ def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add the ``decoded`` bytes of ``token_ids``: null if the list, or an id in it, is null or unknown."""
-    tokens = codec.tokens
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
-            for part in _slices(lists, pc.list_value_length(lists)):
-                ids = part.flatten()
-                known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-                offsets = pc.subtract(part.offsets, part.offsets[0])
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=part.is_null()), b"")
+            yield from map(codec.decode, _slices(lists, pc.list_value_length(lists)))
 
     return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, with one Python process per task instead of two."""
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in codec.encode(batches):
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded"])
+
+    both = unused_name("both_ways", docs)
+    coded = docs.withColumn(both, both_ways.asNondeterministic()(whole_text()))
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modsift.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents
+from modsift.llm.byte_pairs import BytePairCodec, encode_and_decode
 from modsift.llm.cross_entropy import cross_entropy_difference
 from modsift.llm.decontamination import find_leaks
 from modsift.llm.exact_duplicates import exact_duplicate_groups
@@ -157,7 +157,7 @@ def round_trip(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFram
     The ranks are read from ``tokenizer_folder``, by default the one that TOKENIZER_DIR names.
     """
     codec = _codec_in(tokenizer_folder or os.environ["TOKENIZER_DIR"])
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), codec), codec).selectExpr(
+    return encode_and_decode(docs.select("doc_id", "text"), codec).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modsift.llm import byte_pairs
-from modsift.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_documents
+from modsift.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_and_decode, encode_documents
 from modsift.llm.perfect_hash import PerfectHash
 from modsift.llm.queries import RANKS_FILE, token_digests
 from modsift.sources.scratch import small_frame
@@ -73,6 +73,7 @@ def test_odd_rows_survive_the_round_trip(spark, encoders):
     assert collected(result, "doc_id", "token_ids", "decoded") == in_order(
         (doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
     )
+    assert collected(encode_and_decode(documents(spark, rows), codec)) == collected(result)
     assert decode_documents(encode_documents(documents(spark, []), codec), codec).collect() == []
 
 
