@@ -16,7 +16,7 @@ from modsift.operators.catalogue import DEFAULT_POSITIVES, LABEL_PREFIX, NEGATIV
 from modsift.operators.evidence import IS_APPROVAL, IS_LIVE, Curation, assess_questions, legitimate_questions
 from modsift.operators.questions import cleaned_columns, distinct_questions, question_text
 from modsift.operators.skew import COPIES_PER_CHUNK, count_copies, repeat_rows
-from modsift.sources.scratch import small_frame
+from modsift.sources.scratch import materialize, small_frame
 from modsift.sources.tables import PREMODERATION, Warehouse
 
 LABELLED_SCHEMA = "question_id bigint, label string, decoded_title string, decoded_body string"
@@ -63,8 +63,13 @@ def curated_negatives(warehouse: Warehouse, rules: Curation = Curation()) -> Dat
 
 
 def negative_dataset(warehouse: Warehouse, rules: Curation = Curation()) -> DataFrame:
-    """The questions that are approved, curated or both, once each."""
-    return as_negatives(legitimate_questions(warehouse, rules))
+    """The questions that are approved, curated or both, once each.
+
+    The rules are applied to ids and flags alone, so that the text of other questions stays at the scan.
+    """
+    selected = materialize(legitimate_questions(warehouse, rules).select("question_id"), "legitimate-ids")
+    candidates = prefilter(warehouse.questions.where(IS_LIVE), "id", selected, among="question_id")
+    return as_negatives(distinct_questions(candidates).join(selected, "question_id"))
 
 
 def as_negatives(questions: DataFrame) -> DataFrame:

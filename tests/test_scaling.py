@@ -50,7 +50,7 @@ def with_hot_key(spark, name: str):
 
 
 def test_filters_reach_the_scans_of_the_negative_export(spark, small_tables, plan_of):
-    plan = plan_of(labelling.negative_dataset(Warehouse(spark, small_tables)))
+    plan = plan_of(evidence.legitimate_questions(Warehouse(spark, small_tables)))
     pushed = " ".join(re.findall(r"PushedFilters: .*", plan))
     for condition in ("EqualTo(is_deleted,0)", "EqualTo(resolve_status,Approved)", "GreaterThanOrEqual(value,0.7)"):
         assert condition in pushed
@@ -151,6 +151,13 @@ def test_the_labelled_join_cuts_the_scan_and_shuffles_ordinary_text_once(spark,
     assert re.findall(r"Exchange|BroadcastHashJoin", above_the_scan) == ["Exchange", "BroadcastHashJoin"]
 
 
+def test_the_negative_export_shuffles_only_the_text_that_passes_its_id_filter(spark, small_tables, settings, plan_of):
+    settings(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    plan = plan_of(selection.negative_dataset(spark, small_tables))
+    above_the_scan = plan[: re.search(r"FileScan .*body", plan).start()]
+    assert re.findall(r"Exchange|BroadcastHashJoin", above_the_scan) == ["Exchange", "BroadcastHashJoin"]
+
+
 def test_the_labelled_join_spreads_a_large_group_of_copies(spark, settings):
     settings({"spark.sql.shuffle.partitions": "16"})
     questions = spark.range(400).selectExpr("if(id < 300, 0, id) AS id", "'a' AS title", "'b' AS body")
