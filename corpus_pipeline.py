@@ -21,9 +21,22 @@ from modsift.sources.folders import Folder, replace_table
 from modsift.sources.scratch import materialize
 from modsift.sources.tables import read_table
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_SIZE = "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has chosen a size. No result changes.
+
+    Every task holds several copies of a batch outside the JVM's heap, and Spark's own limit is 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_SIZE)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the model of the labelled documents rejects, and null or blank texts. Repeated rows share a fate."""
+    _use_small_batches(spark)
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
@@ -34,16 +47,19 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates, keep the smallest id. Rows without words or without an id stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row of a document that copies a benchmark item. Rows without words or without an id stay."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null text, and digests that show they decode to the text."""
+    _use_small_batches(spark)
     return round_trip(docs)
 
 
