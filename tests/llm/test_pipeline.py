@@ -46,3 +46,14 @@ def test_each_stage_drops_its_own_cases_from_what_the_one_before_kept(spark, cor
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_passes_every_stage(spark, corpus, name, stage):
     assert stage(spark, documents(spark, []), corpus[0]).collect() == []
+
+
+@pytest.mark.parametrize(("chosen", "batches"), [(None, 3), ("64m", 1)])
+def test_texts_reach_python_in_small_batches_unless_the_session_chose_a_size(spark, corpus, chosen, batches):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(corpus_pipeline.BATCH_SETTING, chosen)
+    docs = session.range(0, 60, 1, 1).selectExpr("id AS doc_id", "repeat('a', 100000) AS text")
+    corpus_pipeline.tokenize(session, docs, corpus[0])
+    sizes = docs.mapInArrow(lambda found: (pa.record_batch({"rows": [len(batch)]}) for batch in found), "rows long")
+    assert tuple(sizes.selectExpr("count(*)", "sum(rows)").first()) == (batches, 60)
