@@ -8,9 +8,7 @@ over a linked list, so that even a pre-token of a million bytes takes n log n st
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator, Mapping
-from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 from os import PathLike
 from pathlib import Path
@@ -22,17 +20,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modsift.llm.merges import NO_TOKEN, Merges
 from modsift.llm.perfect_hash import PerfectHash
 from modsift.llm.texts import whole_text
 from modsift.operators.partitioning import unused_name
 
 # The pre-token pattern that the 50,000-token byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# These bound a task's memory: the bytes or ids that it unpacks at once, and the merges that it remembers.
+# The bytes or ids that a task unpacks at once, which bounds its memory.
 SLICE_SIZE = 1 << 21
-REMEMBERED_MERGES = 1 << 17
-REMEMBERED_BYTES = 64
-NO_TOKEN = -1
 
 
 def _slices(values: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
@@ -54,13 +50,7 @@ class BytePairCodec:
         self._hash = PerfectHash(list(ranks))
         self._id_in_slot = np.empty(len(ranks), np.int32)
         self._id_in_slot[self._hash.slots(list(ranks))] = list(ranks.values())
-        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
-        # By the id of a left part: its right parts and what they merge into. The extra last entry is that of NO_TOKEN.
-        self._merges: list[dict[int, int]] = [{} for _ in range(len(self.tokens) + 1)]
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in ranks and token[cut:] in ranks:
-                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
+        self._merges = Merges(ranks)
 
     @classmethod
     def from_file(cls, path: str | PathLike, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -73,52 +63,29 @@ class BytePairCodec:
         ids = self._id_in_slot[self._hash.slots(pieces)]
         return np.where(self.tokens.take(ids).to_numpy(zero_copy_only=False) == pieces, ids, NO_TOKEN)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """The second tier. Of pairs with equal rank the leftmost merges first; outdated heap entries are skipped."""
-        merges, size = self._merges, len(piece)
-        # The last entry pairs with nothing, and stands both after the end and, as index -1, before the start.
-        ids = [*map(self._byte_ids.__getitem__, piece), NO_TOKEN]
-        before, after = [*range(-1, size)], [*range(1, size + 1)]
-        pair_ranks = [*map(dict.get, map(merges.__getitem__, ids), ids[1:])]
-        heap = [rank * size + left for left, rank in enumerate(pair_ranks) if rank is not None]
-        heapify(heap)
-        while heap:
-            entry = heappop(heap)
-            rank, left = entry // size, entry % size
-            if pair_ranks[left] != rank:
-                continue
-            previous, right = before[left], after[left]
-            ids[left], ids[right], pair_ranks[right] = rank, NO_TOKEN, None
-            following = after[left] = after[right]
-            before[following] = left
-            pair_ranks[previous] = leftward = merges[ids[previous]].get(rank)
-            if leftward is not None:
-                heappush(heap, leftward * size + previous)
-            pair_ranks[left] = rightward = merges[rank].get(ids[following])
-            if rightward is not None:
-                heappush(heap, rightward * size + left)
-        return tuple([token for token in ids if token != NO_TOKEN])
-
-    def _encode_slice(self, texts: pa.Array, remembered: Callable[[bytes], tuple[int, ...]]) -> pa.Array:
+    def resolve(self, pieces: np.ndarray) -> pa.Array:
+        """The ids of each pre-token: by the first tier or, where that misses, by merging its bytes."""
+        whole = self.whole_tokens(pieces)
+        hits, misses = np.flatnonzero(whole != NO_TOKEN), np.flatnonzero(whole == NO_TOKEN)
+        numbers, ids = [hits], [pa.ListArray.from_arrays(np.arange(len(hits) + 1), whole[hits])]
+        for block, merged in self._merges.merge_all(pieces[misses]):
+            numbers.append(misses[block])
+            ids.append(merged)
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate(numbers), kind="stable"))
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         """Each distinct pre-token is resolved once, and Arrow copies its ids to where it occurs."""
         # By default the interpreter lock is released and retaken for every match, which takes a third of the time.
         found = (self._pattern.findall(text.as_py(), concurrent=False) for text in texts)
         pieces = pa.array(found, pa.list_(pa.binary()))
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        resolved = [
-            (whole,) if whole >= 0 else remembered(piece) if len(piece) <= REMEMBERED_BYTES else self.merge(piece)
-            for piece, whole in zip(distinct, self.whole_tokens(distinct).tolist())
-        ]
-        ids = pa.array(resolved, pa.list_(pa.int32())).take(coded.indices)
+        ids = self.resolve(coded.dictionary.to_numpy(zero_copy_only=False)).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """The ids of texts that aren't null, in the same order."""
-        remembered = lru_cache(REMEMBERED_MERGES)(self.merge)
         for texts in batches:
-            for part in _slices(texts, pc.binary_length(texts)):
-                yield self._encode_slice(part, remembered)
+            yield from map(self._encode_slice, _slices(texts, pc.binary_length(texts)))
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids: null if the list, or an id in it, is null or unknown."""

@@ -3,8 +3,10 @@ from __future__ import annotations
 import base64
 import os
 from hashlib import sha256
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from hypothesis import strategies as st
 
 from modsift.llm import byte_pairs
 from modsift.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, decode_documents, encode_and_decode, encode_documents
+from modsift.llm.merges import MAX_WIDTH, Merges
 from modsift.llm.perfect_hash import PerfectHash
 from modsift.llm.queries import RANKS_FILE, token_digests
 from modsift.sources.scratch import small_frame
@@ -59,6 +62,31 @@ def test_ids_equal_those_of_tiktoken(encoders, multilingual_encoders, texts):
         assert encode(codec, texts) == [library.encode_ordinary(text) for text in texts]
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40)))
+def test_both_heaps_merge_like_a_search_for_the_lowest_pair(tokens, words):
+    vocabulary = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
+    ranks = {token: rank for rank, token in enumerate(vocabulary)}
+
+    def by_search(piece: bytes) -> list[int]:
+        parts = [bytes([byte]) for byte in piece]
+        while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+            at = min(pairs)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return [ranks[part] for part in parts]
+
+    merges, pieces = Merges(ranks), np.array([word.encode() for word in words], object)
+    numbered = sorted(row for block, ids in merges.merge_all(pieces) for row in zip(block, ids.to_pylist()))
+    assert [ids for _, ids in numbered] == [*map(merges.merge, pieces)] == [*map(by_search, pieces)]
+
+
+def test_pre_tokens_of_every_length_equal_those_of_tiktoken(encoders):
+    codec, library = encoders
+    random = np.random.default_rng(0)
+    texts = ["".join(random.choice([*letters], size)) for size in range(2 * MAX_WIDTH) for letters in ("etaoin", "=")]
+    assert encode(codec, texts) == [library.encode_ordinary(text) for text in texts]
+
+
 def test_a_batch_may_be_cut_anywhere(encoders, monkeypatch):
     codec, library = encoders
     monkeypatch.setattr(byte_pairs, "SLICE_SIZE", 8)
