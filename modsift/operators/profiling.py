@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.functions.text import tokens, word_count
 from modsift.operators.vocabulary import MAX_FEATURES, Vocabulary, is_model_id, token_counts
-from modsift.sources.scratch import materialize, small_frame
+from modsift.sources.scratch import small_frame
 
 CANDIDATE_LENGTHS = (10, 25, 50, 100, 200)
 LENGTH_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 KEPT, BEYOND_LIMIT, UNKNOWN = 1, 2, 3
 TOKEN_STATUSES = {KEPT: "kept", BEYOND_LIMIT: "beyond_limit", UNKNOWN: "unknown"}
+# A frequent-item sketch errs by at most this many times the occurrences per tracked item.
+SKETCH_ERROR = 3.5
+SKETCH_PARTS = 512
 
 
 def describe_lengths(examples: DataFrame) -> DataFrame:
@@ -123,34 +123,23 @@ def vocabulary_sizes(sources: Mapping[str, DataFrame], sketch_bits: int = 14) ->
 def frequent_tokens(texts: DataFrame, min_share: float = 0.0002, error_share: float = 0.00005) -> DataFrame:
     """Every token with at least ``min_share`` of all occurrences in ``question_text``, in one pass.
 
-    Each task keeps a Misra-Gries summary of ``1 / error_share`` counters, so the long tail is never
-    shuffled. ``estimated_count`` is at most ``error_share`` of all occurrences too low, and tokens
-    that fall short of ``min_share`` by less than that may be reported too.
+    Each task keeps one of Spark's frequent-item sketches, so the long tail is never shuffled. They are
+    merged in two steps, so that no task reads them all. ``estimated_count`` is at most ``error_share``
+    of all occurrences too high, and tokens that fall short of ``min_share`` by less may be reported too.
     """
     if not 0 < error_share < min_share:
         raise ValueError("error_share must be positive and below min_share")
-    capacity = ceil(1 / error_share)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters, occurrences = None, 0
-        for batch in batches:
-            seen = batch.column(0).flatten()
-            occurrences += len(seen)
-            counts = pa.table(seen.value_counts().flatten(), ["token", "count"])
-            if counters is not None:
-                merged = pa.concat_tables([counters, counts]).group_by("token").aggregate([("count", "sum")])
-                counts = pa.table({"token": merged["token"], "count": merged["count_sum"]})
-            if counts.num_rows > capacity:
-                surplus = np.partition(counts["count"].to_numpy(), -capacity - 1)[-capacity - 1]
-                counts = counts.set_column(1, "count", pc.subtract(counts["count"], surplus))
-            counters = counts.filter(pc.greater(counts["count"], 0))
-        if counters is not None:
-            yield from counters.to_batches()
-            yield pa.record_batch([[None], [occurrences]], counters.schema)
-
-    split = texts.select(tokens("question_text").alias("tokens"))
-    summaries = split.mapInArrow(summarise, "token string, count bigint")
-    estimates = materialize(summaries.groupBy("token").agg(F.sum("count").alias("estimated_count")), "tokens")
-    # The row without a token holds the number of all occurrences.
-    total = estimates.where("token IS NULL").select(F.max("estimated_count")).scalar()
-    return estimates.where("token IS NOT NULL").where(F.col("estimated_count") >= total * (min_share - error_share))
+    # A sketch reports a token only if its count is sure to exceed the error.
+    error = min(error_share, min_share / 2)
+    tracked, reported = ceil(SKETCH_ERROR / error), ceil(1 / (min_share - error))
+    return (
+        texts.select(F.explode(tokens("question_text")).alias("token"))
+        .withColumn("part", F.spark_partition_id() % SKETCH_PARTS)
+        .groupBy("part")
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(token, {tracked}) AS sketch"))
+        .groupBy(F.lit(True).alias("has_tokens"))
+        .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {reported})) AS (token, estimated_count)")
+        .where(F.col("estimated_count") / F.col("total") >= min_share)
+        .drop("total")
+    )

@@ -62,13 +62,17 @@ def test_estimates_of_empty_tables(spark, tmp_path):
     assert encoding.approx_frequent_tokens(spark, empty).isEmpty()
 
 
-def test_frequent_tokens_survive_a_summary_far_smaller_than_the_vocabulary(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
-    texts = frame(spark, EXAMPLES, list(enumerate(TEXTS)))
-    found = dict(profiling.frequent_tokens(texts, min_share=0.01, error_share=0.005).collect())
-    total = COUNTS.total()
-    assert {token for token, count in COUNTS.items() if count >= 0.01 * total} <= set(found)
-    assert all(0 < COUNTS[token] - estimate <= 0.005 * total <= estimate for token, estimate in found.items())
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_frequent_tokens_survive_a_summary_far_smaller_than_the_vocabulary(spark, monkeypatch, tasks):
+    monkeypatch.setattr(profiling, "SKETCH_PARTS", 3)
+    # A token that turns up only after the sketch has overflowed gets an inexact count.
+    texts, counts = [*TEXTS, *["late"] * 700], COUNTS + Counter(late=700)
+    rows = frame(spark, EXAMPLES, list(enumerate(texts))).repartition(tasks).sortWithinPartitions("row_id")
+    found = dict(profiling.frequent_tokens(rows, min_share=0.01, error_share=0.005).collect())
+    total = counts.total()
+    assert {token for token, count in counts.items() if count >= 0.01 * total} <= set(found)
+    assert all(0 <= estimate - counts[token] <= 0.005 * total <= counts[token] for token, estimate in found.items())
+    assert found["late"] > counts["late"]
 
 
 def test_frequent_tokens_of_the_warehouse_are_marked_if_known(spark, corpus):
