@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from modsift.functions.sequences import Padding, pad_sequence
 from modsift.functions.text import TOKEN_SEPARATORS, tokenizer_input, tokens
+from modsift.operators.skew import find_hot_keys, skew_join
 
 MAX_FEATURES = 10_000
 MAX_BROADCAST_TOKENS = 1_000_000
@@ -57,9 +58,11 @@ class Vocabulary:
             return rows.withColumn("token_ids", self._encoder(tokenizer_input("question_text")))
         if rows.isStreaming:
             raise ValueError(f"streams take vocabularies of at most {self._max_broadcast_tokens} tokens")
+        occurrences = rows.select(key, F.posexplode(tokens("question_text")).alias("position", "token"))
+        occurrences, known = (side.withColumn("token_key", F.xxhash64("token")) for side in (occurrences, self.table))
+        # A few common words make up much of any text, so their occurrences are spread over many tasks.
         sequences = (
-            rows.select(key, F.posexplode(tokens("question_text")).alias("position", "token"))
-            .join(self.table, "token")
+            skew_join(occurrences, known, ["token_key", "token"], find_hot_keys(occurrences, "token_key"))
             .groupBy(key)
             .agg(F.expr("sort_array(collect_list(struct(position, token_id))).token_id AS token_ids"))
         )
