@@ -1,11 +1,11 @@
 """Finding copies of benchmark items in training documents, also edited or partial ones.
 
-Texts are compared as lower-case words without punctuation. An item's rare n-grams are its seeds. A join
-on them pairs the item with passages that may copy it, and Smith-Waterman alignment scores each passage.
+Texts are compared as lower-case words without punctuation. An item's n-grams are its seeds. A join on
+them pairs the item with passages that may copy it, and Smith-Waterman alignment scores each passage.
 
-An n-gram's rarity is the number of different neighbourhoods in which it occurs, over the whole corpus
-and the benchmark. A stock phrase has many. A leaked passage has few however often it was copied, so
-that a widespread leak keeps its seeds.
+Common n-grams are seeds too, since a widespread leak makes its own n-grams common. What is found in a
+document thus doesn't depend on the other documents. A passage is spared the alignment only where an
+upper bound on its score shows that it is no copy.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.llm.joins import salted_join, without_ids
@@ -29,7 +29,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 SIEVE_BITS_PER_NGRAM = 1024
 MAX_SIEVE_WORDS = 1 << 22
 
-HITS_TYPE = "struct<position: array<bigint>, ngram: array<bigint>, neighbourhood: array<bigint>>"
+HITS_TYPE = "struct<position: array<bigint>, ngram: array<bigint>>"
 ALIGNMENTS_TYPE = "array<struct<item: bigint, score: int, similarity: double, first_word: int, passage: string>>"
 
 
@@ -37,14 +37,11 @@ ALIGNMENTS_TYPE = "array<struct<item: bigint, score: int, similarity: double, fi
 class Matching:
     """What is a seed, and what is a copy.
 
-    An n-gram of ``seed_words`` is a seed if it has at most ``rare_neighbourhoods``, or is among the rarest
-    ``seed_share`` of its item's. A passage is a copy if it reaches ``min_similarity`` of the score of the
-    whole item, or the score of ``long_run`` words in a row.
+    Every run of ``seed_words`` in an item is a seed. A passage is a copy if it reaches ``min_similarity``
+    of the score of the whole item, or the score of ``long_run`` words in a row.
     """
 
     seed_words: int = 3
-    rare_neighbourhoods: int = 20
-    seed_share: float = 0.5
     min_similarity: float = 0.5
     long_run: int = 13
 
@@ -70,6 +67,13 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: the best stretch's, if each of its words that the item has were a match."""
+    shared = np.fromiter(map(set(item.tolist()).__contains__, passage.tolist()), bool, len(passage))
+    running = np.append(0, np.cumsum(np.where(shared, MATCH, max(MISMATCH, GAP))))
+    return int((running - np.minimum.accumulate(running)).max())
+
+
 def _passages(seed_positions: list[int], reach: int) -> Iterator[slice]:
     """The stretches within ``reach`` words of a seed; those that touch are one."""
     positions = np.sort(seed_positions)
@@ -82,12 +86,12 @@ def _align(text: str, candidates: list[dict], settings: Matching) -> list[tuple]
     words = split_words(text)
     hashes, found = hash_words(words).view(np.int64), []
     for candidate in candidates:
-        item, vocabulary = np.array(candidate["words"]), set(candidate["words"])
+        item = np.array(candidate["words"])
         needed, best = settings.min_score(len(item)), None
         # An alignment with a positive score is less than three times as long as the item.
         for stretch in _passages(candidate["positions"], 3 * len(item)):
             passage = hashes[stretch]
-            if MATCH * sum(map(vocabulary.__contains__, passage.tolist())) < needed:
+            if score_bound(item, passage) < needed:
                 continue
             score, item_end, end = smith_waterman(item, passage)
             if score >= needed:
@@ -126,22 +130,13 @@ def _find_hits(texts: DataFrame, item_ngrams: DataFrame, n: int) -> DataFrame:
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(sieve)
 
-    def hits(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        padded = hash_words(["", *split_words(text), ""])
-        ngrams = hash_ngrams(padded[1:-1], n).view(np.int64)
+    def hits(text: str) -> tuple[np.ndarray, np.ndarray]:
+        ngrams = hash_ngrams(hash_words(split_words(text)), n).view(np.int64)
         positions = np.flatnonzero(shared.value[(ngrams >> 6) & (size - 1)] >> (ngrams & 63) & 1)
-        return positions, ngrams[positions], (padded[positions] - padded[positions + n + 1]).view(np.int64)
+        return positions, ngrams[positions]
 
     found = texts.select("doc_id", for_each_row(hits, HITS_TYPE)("text").alias("hits"))
-    return found.selectExpr("doc_id", "inline(arrays_zip(hits.position, hits.ngram, hits.neighbourhood))")
-
-
-def _rare_seeds(item_ngrams: DataFrame, hits: DataFrame, settings: Matching) -> DataFrame:
-    uses = hits.select("ngram", "neighbourhood").union(item_ngrams.select("ngram", "item"))
-    spread = uses.groupBy("ngram").agg(F.count_distinct("neighbourhood").alias("neighbourhoods"))
-    rank = F.percent_rank().over(Window.partitionBy("item").orderBy("neighbourhoods"))
-    is_rare = (F.col("neighbourhoods") <= settings.rare_neighbourhoods) | (F.col("rank") <= settings.seed_share)
-    return salted_join(item_ngrams, spread, "ngram").withColumn("rank", rank).where(is_rare).select("ngram", "item")
+    return found.selectExpr("doc_id", "inline(arrays_zip(hits.position, hits.ngram))")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
@@ -156,7 +151,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Match
     items = materialize(_read_items(benchmark, settings.seed_words), "benchmark-items")
     item_ngrams = items.select("item", F.explode("ngrams").alias("ngram")).distinct()
     hits = materialize(_find_hits(texts, item_ngrams, settings.seed_words), "benchmark-hits")
-    seeded = salted_join(hits, _rare_seeds(item_ngrams, hits, settings), "ngram")
+    seeded = salted_join(hits, item_ngrams, "ngram")
     pairs = materialize(seeded.groupBy("doc_id", "item").agg(F.collect_set("position").alias("positions")), "seeded")
 
     candidates = (
