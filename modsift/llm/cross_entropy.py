@@ -4,19 +4,23 @@ The target model counts the documents that set the standard, and the background
 Both have the same vocabulary, order and smoothing, and the background counts are scaled to the size of
 the target text. A document's own n-grams are left out of both when it is scored.
 
-No n-gram is pruned, so the counts grow with the corpus and are never broadcast. Documents are hashed
-into blocks of bounded size. A block sends each of its distinct n-grams, with its counts, to the shard
-that owns it. The shard adds up what all blocks sent and answers each with the totals. A frequent n-gram
-thus costs its shard one entry per block, and what a block and a shard exchange travels as one row.
+The vocabulary holds every token that occurs twice, whatever the corpus's size; the others count as one
+unknown word. No n-gram is pruned. Vocabulary and counts thus grow with the corpus, and are neither
+collected nor broadcast: words and n-grams go by their 64-bit hashes.
+
+Documents are hashed into blocks of bounded size, and each block is told which of its words occur only
+once. A block sends each of its distinct n-grams, with its counts, to the shard that owns it. The shard
+adds up what all blocks sent and answers each with the totals. A frequent n-gram thus costs its shard
+one entry per block, and what a block and a shard exchange travels as one row.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -25,18 +29,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modsift.llm.texts import combine, for_each_row, whole_text
+from modsift.llm.texts import combine, for_each_row, hash_words, whole_text
 from modsift.sources.scratch import materialize
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 END_OF_TEXT = ""
-UNKNOWN_ID = 1
-# Three ids of this width make one 64-bit key. No id is 0, so keys of different lengths differ.
-ID_BITS = 21
+UNKNOWN_WORD = np.uint64(1)
 MAX_WORDS_IN_TASK = 500_000
 
-COUNTS_SCHEMA = "block bigint, shard bigint, keys array<bigint>, target array<int>, background array<int>"
-TOTALS_SCHEMA = "block bigint, shard bigint, target array<bigint>, background array<bigint>"
+COUNTS_SCHEMA = "block bigint, shard bigint, keys array<bigint>, target binary, background binary"
+TOTALS_SCHEMA = "block bigint, shard bigint, target binary, background binary"
 SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, target_bits double, background_bits double"
 
 
@@ -44,19 +46,16 @@ SCORES_SCHEMA = "doc_id bigint, n_tokens bigint, target_bits double, background_
 class Models:
     """The settings that both models share.
 
-    A token is in the vocabulary if it occurs twice and makes up one in ``max_words`` tokens or more, which
-    at most that many can do; all others count as one unknown word. Each order is smoothed with ``prior``
-    pseudo-counts from the order below.
+    Each order is smoothed with ``prior`` pseudo-counts from the order below.
     """
 
     order: int = 2
-    max_words: int = 1_000_000
     prior: float = 500.0
     tokens_per_block: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and 1 <= self.max_words < 2**ID_BITS - 2 and self.prior > 0):
-            raise ValueError(f"the order must be 1 to 3, max_words at most two million and the prior positive: {self}")
+        if not (1 <= self.order <= 3 and self.prior > 0):
+            raise ValueError(f"the order must be 1 to 3 and the prior positive: {self}")
 
 
 def tokenize(text: str) -> list[str]:
@@ -67,30 +66,47 @@ def tokenize(text: str) -> list[str]:
     return tokens
 
 
+def _pack_tokens(text: str) -> bytes:
+    return zlib.compress(" ".join(tokenize(text)).encode(), 1)
+
+
+def _token_hashes(packed: bytes) -> np.ndarray:
+    joined = zlib.decompress(packed)
+    return hash_words(joined.split(b" ") if joined else [])
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts by word hash. A word that was seen once comes with the ``place`` of its document."""
     counts: Counter[str] = Counter()
+    places: list[int] = []
 
     def drained() -> pa.RecordBatch:
-        columns = {"word": pa.array(counts.keys(), pa.string()), "uses": pa.array(counts.values(), pa.int64())}
+        words, uses = hash_words(list(counts)).view(np.int64), np.fromiter(counts.values(), np.int64)
+        columns = {"word": words, "uses": uses, "place": pa.array(np.array(places, np.int64), mask=uses > 1)}
         counts.clear()
+        places.clear()
         return pa.record_batch(columns)
 
     for batch in batches:
-        for text in batch["text"]:
+        for text, place in zip(batch["text"], batch["place"].to_pylist()):
             counts.update(tokenize(text.as_py()))
+            # A counter keeps its words in the order in which they first came.
+            places.extend([place] * (len(counts) - len(places)))
             if len(counts) > MAX_WORDS_IN_TASK:
                 yield drained()
     yield drained()
 
 
-def shared_vocabulary(texts: DataFrame, max_words: int) -> tuple[dict[str, int], int]:
-    """The ids of the corpus's frequent tokens, and its number of tokens."""
-    counts = texts.select("text").mapInArrow(_count_words, "word string, uses bigint")
-    counts = materialize(counts.groupBy("word").agg(F.sum("uses").alias("uses")), "word-counts")
-    total = counts.agg(F.sum("uses")).first()[0] or 0
-    words = counts.where(F.col("uses") >= max(2, ceil(total / max_words))).select("word").toArrow()["word"]
-    in_order = sorted({END_OF_TEXT, *words.to_pylist()})
-    return {word: number for number, word in enumerate(in_order, UNKNOWN_ID + 1)}, total
+def _count_vocabulary(texts: DataFrame) -> tuple[int, int, DataFrame]:
+    """The numbers of tokens and of words in the vocabulary, and each ``unknown`` word with its ``place``."""
+    counts = texts.select("text", "place").mapInArrow(_count_words, "word bigint, uses bigint, place bigint")
+    counts = counts.groupBy("word").agg(F.sum("uses").alias("uses"), F.min("place").alias("place"))
+    counts = materialize(counts, "word-counts")
+    is_word = F.col("word") != int(hash_words([END_OF_TEXT]).view(np.int64)[0])
+    tokens, repeated = counts.agg(F.sum("uses"), F.count_if(is_word & (F.col("uses") > 1))).first()
+    unknown = counts.where(is_word & (F.col("uses") == 1)).selectExpr("place", "word AS unknown")
+    # The end mark and the unknown word are always in the vocabulary.
+    return tokens or 0, repeated + 2, unknown
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
@@ -101,54 +117,85 @@ def _cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def _pack_counts(counts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of counts as bytes, seven bits to a byte; the eighth says that the count goes on. Most take one byte."""
+    widths = 1 + np.searchsorted(1 << np.arange(7, 63, 7), counts, side="right")
+    starts = np.append(0, np.cumsum(widths))
+    packed, positions = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(counts):
+        goes_on = counts > 127
+        packed[positions] = counts & 127 | goes_on * 128
+        counts, positions = counts[goes_on] >> 7, positions[goes_on] + 1
+    offsets = starts[np.append(0, np.cumsum(lengths))].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+
+
+def _unpack_counts(runs: pa.ChunkedArray) -> np.ndarray:
+    packed = np.frombuffer(b"".join(runs.to_pylist()), np.uint8)
+    bounds = np.append(0, np.flatnonzero(packed < 128) + 1)
+    shifts = 7 * (np.arange(len(packed)) - np.repeat(bounds[:-1], np.diff(bounds)))
+    return np.add.reduceat((packed & 127).astype(np.int64) << shifts, bounds[:-1])
+
+
 class Block:
-    """Some documents' tokens as one array. A row without tokens marks its id as part of the target."""
+    """Some documents' tokens as one array. A row without tokens names an unknown word, or an id of the target."""
 
     def __init__(self, rows: pa.Table, order: int):
-        is_text = rows["token_ids"].is_valid()
-        texts, target_ids = rows.filter(is_text), rows["doc_id"].filter(pc.invert(is_text))
+        is_text = rows["tokens"].is_valid()
+        texts, target_ids = rows.filter(is_text), rows["doc_id"].filter(pc.invert(is_text)).drop_null()
+        hashes = [_token_hashes(packed) for packed in texts["tokens"].to_pylist()]
         self.doc_ids = texts["doc_id"]
-        self.lengths = pc.list_value_length(texts["token_ids"]).to_numpy().astype(np.int64)
+        self.lengths = np.fromiter(map(len, hashes), np.int64)
         self.document = np.repeat(np.arange(len(texts)), self.lengths)
         self.in_target = pc.is_in(self.doc_ids, target_ids).to_numpy()[self.document]
         # A document's end mark also serves as the context of its first token.
         ends = np.cumsum(self.lengths)[self.lengths > 0]
         self.previous = np.arange(len(self.document)) - 1
         self.previous[ends - self.lengths[self.lengths > 0]] = ends - 1
+        words = np.concatenate([np.empty(0, np.uint64), *hashes])
+        is_unknown = pc.is_in(words.view(np.int64), rows["unknown"].drop_null())
+        words[is_unknown.to_numpy(zero_copy_only=False)] = UNKNOWN_WORD
         # The n-grams that end at each token, by length. The empty n-gram counts the tokens themselves.
-        ids = _flat(texts["token_ids"]).astype(np.int64)
-        self.ngrams = [np.zeros_like(ids)]
+        self.ngrams = [np.zeros_like(words)]
         for _ in range(order):
-            self.ngrams.append(self.ngrams[-1][self.previous] << ID_BITS | ids)
+            self.ngrams.append(combine(self.ngrams[-1][self.previous], words))
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which sorted keys are sent and answered, and their shards in that order."""
-    hashes = combine(keys.view(np.uint64), np.uint64(0))
-    shard = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    """The order in which a block's keys are sent and answered, and their shards in that order."""
+    shard = (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     return order, shard[order].astype(np.int64)
 
 
 def _count_block(rows: pa.Table, models: Models, shards: int) -> pa.Table:
     block = Block(rows, models.order)
-    keys, background = np.unique(np.concatenate(block.ngrams), return_counts=True)
-    seen, uses = np.unique(np.concatenate([ngrams[block.in_target] for ngrams in block.ngrams]), return_counts=True)
-    target = np.zeros(len(keys), np.int32)
-    target[np.searchsorted(keys, seen)] = uses
+    levels = []
+    for ngrams in block.ngrams:
+        keys, background = np.unique(ngrams, return_counts=True)
+        seen, uses = np.unique(ngrams[block.in_target], return_counts=True)
+        target = np.zeros_like(background)
+        target[np.searchsorted(keys, seen)] = uses
+        levels.append((keys, target, background))
+    keys, target, background = map(np.concatenate, zip(*levels))
     order, shard_of_key = _by_shard(keys, shards)
     shard, lengths = np.unique(shard_of_key, return_counts=True)
-    entries = {"keys": keys, "target": target, "background": background.astype(np.int32)}
-    address = {"block": np.full(len(shard), rows["block"][0].as_py()), "shard": shard}
-    return pa.table(address | {name: _cut(values[order], lengths) for name, values in entries.items()})
+    entries = {
+        "keys": _cut(keys[order].view(np.int64), lengths),
+        "target": _pack_counts(target[order], lengths),
+        "background": _pack_counts(background[order], lengths),
+    }
+    return pa.table({"block": np.full(len(shard), rows["block"][0].as_py()), "shard": shard} | entries)
 
 
 def _sum_shard(rows: pa.Table) -> pa.Table:
     entry = np.unique(_flat(rows["keys"]), return_inverse=True)[1]
     lengths = pc.list_value_length(rows["keys"]).to_numpy()
-    totals = {name: np.bincount(entry, _flat(rows[name])).astype(np.int64) for name in ("target", "background")}
-    address = {"block": rows["block"], "shard": rows["shard"]}
-    return pa.table(address | {name: _cut(total[entry], lengths) for name, total in totals.items()})
+    answers = {"block": rows["block"], "shard": rows["shard"]}
+    for name in ("target", "background"):
+        totals = np.bincount(entry, _unpack_counts(rows[name])).astype(np.int64)
+        answers[name] = _pack_counts(totals[entry], lengths)
+    return pa.table(answers)
 
 
 def _counts_elsewhere(block: Block, totals: pa.Table, shards: int) -> Iterator[np.ndarray]:
@@ -157,7 +204,7 @@ def _counts_elsewhere(block: Block, totals: pa.Table, shards: int) -> Iterator[n
     order = _by_shard(np.concatenate([keys for keys, _ in distinct]), shards)[0]
     answers = totals.sort_by("shard")
     counts = np.empty((2, len(order)))
-    counts[:, order] = _flat(answers["target"]), _flat(answers["background"])
+    counts[:, order] = _unpack_counts(answers["target"]), _unpack_counts(answers["background"])
     for keys, entry in distinct:
         _, own_entry, own = np.unique(block.document * len(keys) + entry, return_inverse=True, return_counts=True)
         yield counts[:, entry] - [own[own_entry] * block.in_target, own[own_entry]]
@@ -189,18 +236,16 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, models: Mod
     target ids change nothing, and without any target text every difference is 0.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    vocabulary, tokens = shared_vocabulary(texts, models.max_words)
-    shared, words = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
+    texts = texts.withColumn("place", F.expr("if(doc_id IS NULL, xxhash64(text), xxhash64(doc_id))"))
+    tokens, words, unknown = _count_vocabulary(texts)
     shards = max(ceil(tokens / models.tokens_per_block), 1)
 
-    def token_ids(text: str) -> np.ndarray:
-        return np.fromiter(map(shared.value.get, tokenize(text), repeat(UNKNOWN_ID)), np.int32)
-
     marks = target_ids.select(F.col("doc_id").cast("bigint")).dropna().distinct()
     blocks = (
-        texts.select("doc_id", for_each_row(token_ids, "array<int>")("text").alias("token_ids"))
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("block", F.expr(f"pmod(if(doc_id IS NULL, xxhash64(token_ids), xxhash64(doc_id)), {shards})"))
+        texts.select("doc_id", "place", for_each_row(_pack_tokens, "binary")("text").alias("tokens"))
+        .unionByName(marks.withColumn("place", F.xxhash64("doc_id")), allowMissingColumns=True)
+        .unionByName(unknown, allowMissingColumns=True)
+        .selectExpr(f"pmod(place, {shards}) AS block", "doc_id", "tokens", "unknown")
         .groupBy("block")
     )
     counts = blocks.applyInArrow(lambda rows: _count_block(rows, models, shards), COUNTS_SCHEMA)

@@ -21,7 +21,7 @@ def ids(spark, values):
 def brute_force(rows, target_ids, models: Models) -> list[tuple]:
     """Count both models afresh for each row, from all the other rows."""
     uses = Counter(token for _, text in rows for token in tokenize(text or ""))
-    known = {token for token, count in uses.items() if count >= max(2, uses.total() / models.max_words)} | {""}
+    known = {token for token, count in uses.items() if count >= 2} | {""}
     texts = [[token if token in known else None for token in tokenize(text or "")] for _, text in rows]
 
     def ngram(tokens, end, length):
@@ -50,7 +50,7 @@ def brute_force(rows, target_ids, models: Models) -> list[tuple]:
 
 @pytest.mark.parametrize(
     "models",
-    [Models(order=1), Models(order=2, prior=2, tokens_per_block=300), Models(3, max_words=50, tokens_per_block=5000)],
+    [Models(order=1), Models(order=2, prior=2, tokens_per_block=300), Models(3, tokens_per_block=5000)],
 )
 def test_scores_equal_brute_force_however_the_work_is_cut(spark, models):
     chosen = random.Random(0)
@@ -62,6 +62,20 @@ def test_scores_equal_brute_force_however_the_work_is_cut(spark, models):
     assert [row[:4] for row in collected(found)] == [pytest.approx(row) for row in expected]
 
 
+def test_a_word_used_twice_stays_apart_from_unknown_ones_among_millions_of_tokens(spark):
+    rows = [(1, "term"), (2, "term"), (3, "junk"), (4, "rubbish"), *((n, "filler " * 100_000) for n in range(5, 26))]
+    scores = cross_entropy_difference(documents(spark, rows), ids(spark, [1]))
+    difference = dict(collected(scores, "doc_id", "difference"))
+    assert difference[2] < difference[3] == difference[4]
+
+
+def test_blocks_may_hold_only_blank_texts_or_only_target_ids(spark):
+    rows = [(1, "é b é once"), (2, "b é"), (None, "b lone"), *((n, None) for n in range(3, 8))]
+    models, targets = Models(tokens_per_block=1), {1, *range(50, 90)}
+    found = cross_entropy_difference(documents(spark, rows), ids(spark, targets), models)
+    assert [row[:4] for row in collected(found)] == [pytest.approx(row) for row in brute_force(rows, targets, models)]
+
+
 def test_without_a_target_no_text_stands_out_and_an_empty_table_stays_empty(spark):
     scores = cross_entropy_difference(documents(spark, [(1, "a b a"), (2, "b"), (3, None)]), ids(spark, []))
     assert collected(scores, "doc_id", "difference") == [(1, 0), (2, 0), (3, None)]
