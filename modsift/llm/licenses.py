@@ -26,9 +26,10 @@ UNKNOWN = "unknown"
 FINDING_TYPE = "struct<license: string, terms: string, start: int, end: int>"
 SCAN_TYPE = f"struct<sentences: array<string>, found: array<{FINDING_TYPE}>>"
 
+# Every pattern in SENTENCES needs one of these in the raw text, however that is spaced or punctuated.
 LEGAL_WORDS = (
-    "licen", "copyright", "©", "rights", "permission", "redistribut", "warrant", "advertising", "domain", "commons",
-    "cc by", "cc-by", "cc0", "gpl", "apache", "bsd", "under mit", "rechte", "droits", "derechos",
+    "licen", "copyright", "©", "(c)", "rights", "rechte", "droits", "derechos", "domain", "unencumbered", "gpl",
+    "under", "subject", "governed", "permission", "redistribut", "warrant", "advertising", "endorse",
 )
 SENTENCE_BREAK = re.compile(r"[.!?]\s(?![0-9])|\n[^\w\n]*\n")
 # Spellings that are brought to one form, in this order.

@@ -52,6 +52,24 @@ def test_sentences_in_order_make_a_licence(text, licenses):
     assert [found[0] for found in scan_text(text)[1]] == licenses
 
 
+def test_looking_for_legal_words_first_changes_no_result(monkeypatch):
+    grants = ["Distributed under the", "Released under", "Available\nunder\n", "Subject  to", "GOVERNED BY", "License:"]
+    names = ["MPL 2.0", "EPL-2.0", "ISC", "MIT", "CC_BY 4.0", "CC0", "Apache 2", "3-clause BSD", "GPLv3"]
+    granted = [f"{grant} {name}." for grant in grants for name in names]
+    texts = [
+        *granted, BSD_START, SOURCE, BINARY, BSD_END, MIT, LGPL,
+        "(C) 2020 Example.", "© 2020 Example.", "Alle Rechte vorbehalten.", "Tous droits réservés.",
+        "Todos los derechos reservados.", "It is in the public domain.", "This is free and unencumbered software.",
+        "See the GPL for more details.", "You should have received a copy of the LGPL.",
+        "No name may be used to endorse or promote products derived from this software.",
+        "All advertising materials mentioning features or use of this software must display this.",
+    ]
+    found = list(map(scan_text, texts))
+    assert all(licenses for _, licenses in found[: len(granted)]) and all(sentences for sentences, _ in found)
+    monkeypatch.setattr("modsift.llm.licenses._has_legal_word", lambda text: True)
+    assert found == list(map(scan_text, texts))
+
+
 def test_a_span_covers_the_sentences_of_its_rule():
     text = f"İ😀 says so.  {MIT} Then prose goes on."
     identifiers, [(_, _, start, end)] = scan_text(text)
