@@ -28,6 +28,7 @@ OUTLINE_TYPE = "struct<text_key: binary, subtrees: array<struct<subtree: bigint,
 class Recurrence:
     """On how many of a host's pages, and what share of them, a subtree must occur to be part of its template.
 
+    Outside articles, ``many_pages`` are enough whatever their share, since a host may have many layouts.
     Inside an article it takes more, since authors repeat themselves. Pages with the same text count once,
     so an article that is served under many addresses doesn't become a template.
     """
@@ -36,6 +37,7 @@ class Recurrence:
     min_share: float = 0.4
     min_pages_in_article: int = 5
     min_share_in_article: float = 0.8
+    many_pages: int = 50
 
 
 def _site() -> Column:
@@ -52,7 +54,7 @@ def _outline(html: str) -> tuple[bytes, list[tuple[int, bool]]]:
 def find_templates(pages: DataFrame, settings: Recurrence = Recurrence()) -> DataFrame:
     """The hashes of the recurring subtrees, as ``template``, of each ``site``: the hash of a host that has any.
 
-    Only hashes are shuffled. A template is at most as long as its host's mean page divided by the share.
+    Only hashes are shuffled. A host's template holds the recurring subtrees of all its layouts.
     """
     outline = for_each_row(_outline, OUTLINE_TYPE)(whole_text("html"))
     outlines = pages.where(url_host() != "").select(_site().alias("site"), outline.alias("outline"))
@@ -62,11 +64,12 @@ def find_templates(pages: DataFrame, settings: Recurrence = Recurrence()) -> Dat
     in_article = F.col("in_article")
     min_pages = F.when(in_article, settings.min_pages_in_article).otherwise(settings.min_pages)
     min_share = F.when(in_article, settings.min_share_in_article).otherwise(settings.min_share)
+    is_widespread = ~in_article & (F.col("count") >= settings.many_pages)
     counts = distinct.select("site", F.inline("subtrees")).groupBy("site", "subtree", "in_article").count()
     sizes = distinct.groupBy("site").agg(F.count("*").alias("pages"))
     return (
         skew_join(counts.where(F.col("count") >= min_pages), sizes, ["site"], hot_keys(distinct, "site"))
-        .where(F.col("count") / F.col("pages") >= min_share)
+        .where(is_widespread | (F.col("count") / F.col("pages") >= min_share))
         .groupBy("site")
         .agg(F.collect_set("subtree").alias("template"))
     )
