op8: shuffle only texts that may copy a benchmark item

Symptom: Decontamination shuffled 0.78 times its input, nearly all of it whole document texts.
Evidence: On 0.51 GB, 349 of 398 shuffled MB were the 90,227 texts that share three words with some item; aligning them found only 6,863 copies.
Fix: Apply the existing score bound where a text is read, using an index of the benchmark that is broadcast only up to two million words (40 MB); larger benchmarks and repeated ids are shuffled as before, and only repeated ids still need their copies deduplicated.
Effect: at 0.6 GB of input CPU 411 -> 374 s, shuffle 0.41 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.23 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 102 -> 67 MB; at 6 GB of input CPU 2067 -> 1745 s, shuffle 4.19 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 12.23 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 169 -> 102 MB; with hot keys, at 0.6 GB of input CPU 266 -> 274 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 68 -> 42 MB.

@@ -6,30 +6,40 @@ them pairs the item with passages that may copy it, and Smith-Waterman alignment
 Common n-grams are seeds too, since a widespread leak makes its own n-grams common. What is found in a
 document thus doesn't depend on the other documents. A passage is spared the alignment only where an
 upper bound on its score shows that it is no copy.
+
+Most seeds are chance overlaps. So the bound is first applied where a text is read, and a document that
+it rules out is never shuffled. That takes an index of the benchmark, which is broadcast only if the
+benchmark has at most ``MAX_INDEXED_WORDS``. A larger one costs more shuffling, but changes no result.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modsift.llm.joins import salted_join, without_ids
 from modsift.llm.texts import for_each_row, hash_ngrams, hash_words, whole_text
 from modsift.operators.bloom import BloomFilter
+from modsift.operators.skew import count_copies
 from modsift.sources.scratch import materialize
 
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
 SIEVE_BITS_PER_NGRAM = 1024
 MAX_SIEVE_WORDS = 1 << 22
+# The index takes up to 20 bytes per word of the benchmark, whatever the size of the corpus.
+MAX_INDEXED_WORDS = 2_000_000
 
-HITS_TYPE = "struct<position: array<bigint>, ngram: array<bigint>>"
+HITS_TYPE = "struct<position: array<bigint>, ngram: array<bigint>, may_copy: boolean>"
 ALIGNMENTS_TYPE = "array<struct<item: bigint, score: int, similarity: double, first_word: int, passage: string>>"
 
 
@@ -74,9 +84,10 @@ def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
     return int((running - np.minimum.accumulate(running)).max())
 
 
-def _passages(seed_positions: list[int], reach: int) -> Iterator[slice]:
-    """The stretches within ``reach`` words of a seed; those that touch are one."""
-    positions = np.sort(seed_positions)
+def _passages(seed_positions: list[int], item_words: int) -> Iterator[slice]:
+    """The stretches that an alignment can reach from a seed; those that touch are one."""
+    # An alignment with a positive score is less than three times as long as the item.
+    positions, reach = np.sort(seed_positions), 3 * item_words
     for group in np.split(positions, np.flatnonzero(np.diff(positions) > 2 * reach) + 1):
         yield slice(max(int(group[0]) - reach, 0), int(group[-1]) + reach)
 
@@ -88,8 +99,7 @@ def _align(text: str, candidates: list[dict], settings: Matching) -> list[tuple]
     for candidate in candidates:
         item = np.array(candidate["words"])
         needed, best = settings.min_score(len(item)), None
-        # An alignment with a positive score is less than three times as long as the item.
-        for stretch in _passages(candidate["positions"], 3 * len(item)):
+        for stretch in _passages(candidate["positions"], len(item)):
             passage = hashes[stretch]
             if score_bound(item, passage) < needed:
                 continue
@@ -118,8 +128,44 @@ def _read_items(benchmark: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _find_hits(texts: DataFrame, item_ngrams: DataFrame, n: int) -> DataFrame:
-    """Every place where a document has an n-gram of the benchmark, and a few more that pass a bounded sieve."""
+class _SeedIndex(NamedTuple):
+    """The benchmark's ``seeds`` in ascending order. Their ``owners`` are places in ``items``, the hashed words."""
+
+    seeds: np.ndarray
+    owners: np.ndarray
+    items: pa.ListArray
+
+    def may_copy(self, words: np.ndarray, positions: np.ndarray, ngrams: np.ndarray, settings: Matching) -> bool:
+        """Whether the bound allows a copy of any item around the text's ``ngrams`` at these ``positions``."""
+        starts, ends = self.seeds.searchsorted(ngrams, "left"), self.seeds.searchsorted(ngrams, "right")
+        seeded = defaultdict(list)
+        for position, start, end in zip(positions, starts, ends):
+            for owner in self.owners[start:end].tolist():
+                seeded[owner].append(position)
+        for owner, seed_positions in seeded.items():
+            item = self.items[owner].values.to_numpy()
+            needed = settings.min_score(len(item))
+            if any(score_bound(item, words[stretch]) >= needed for stretch in _passages(seed_positions, len(item))):
+                return True
+        return False
+
+
+def _index_seeds(items: DataFrame) -> _SeedIndex | None:
+    """The items by their seeds, or nothing if they are too large to broadcast."""
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) > MAX_INDEXED_WORDS:
+        return None
+    table = items.select("words", "ngrams").distinct().toArrow()
+    words, ngrams = table["words"].combine_chunks(), table["ngrams"].combine_chunks()
+    seeds, owners = ngrams.flatten().to_numpy(), ngrams.value_parent_indices().to_numpy()
+    order = seeds.argsort()
+    return _SeedIndex(seeds[order], owners[order].astype(np.int32), words)
+
+
+def _find_hits(texts: DataFrame, item_ngrams: DataFrame, index: _SeedIndex | None, settings: Matching) -> DataFrame:
+    """Every place where a document has an n-gram of the benchmark, and a few more that pass a bounded sieve.
+
+    ``may_copy`` is false for all hits of a text that the ``index`` rules out.
+    """
     size = min(1 << (item_ngrams.count() * SIEVE_BITS_PER_NGRAM // 64).bit_length(), MAX_SIEVE_WORDS)
     filled = (
         item_ngrams.groupBy(F.expr(f"shiftright(ngram, 6) & {size - 1} AS word"))
@@ -128,15 +174,33 @@ def _find_hits(texts: DataFrame, item_ngrams: DataFrame, n: int) -> DataFrame:
     )
     sieve = np.zeros(size, np.int64)
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(sieve)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(sieve)
+    shared_index = None if index is None else context.broadcast(tuple(index))
 
-    def hits(text: str) -> tuple[np.ndarray, np.ndarray]:
-        ngrams = hash_ngrams(hash_words(split_words(text)), n).view(np.int64)
+    def hits(text: str) -> tuple[np.ndarray, np.ndarray, bool]:
+        words = hash_words(split_words(text))
+        ngrams = hash_ngrams(words, settings.seed_words).view(np.int64)
         positions = np.flatnonzero(shared.value[(ngrams >> 6) & (size - 1)] >> (ngrams & 63) & 1)
-        return positions, ngrams[positions]
+        passed, may_copy = ngrams[positions], len(positions) > 0
+        if may_copy and shared_index is not None:
+            may_copy = _SeedIndex(*shared_index.value).may_copy(words.view(np.int64), positions, passed, settings)
+        return positions, passed, may_copy
 
     found = texts.select("doc_id", for_each_row(hits, HITS_TYPE)("text").alias("hits"))
-    return found.selectExpr("doc_id", "inline(arrays_zip(hits.position, hits.ngram))")
+    return found.selectExpr("doc_id", "hits.may_copy", "inline(arrays_zip(hits.position, hits.ngram))")
+
+
+def _promising_hits(hits: DataFrame, repeated_ids: BloomFilter) -> DataFrame:
+    """The hits that can lead to a copy. Rows with one id pool their seeds, so a repeated id is never ruled out."""
+    pooled = repeated_ids.possible_hits(hits.where("NOT may_copy"), "doc_id")
+    return hits.where("may_copy").unionByName(pooled).drop("may_copy")
+
+
+def _distinct_copies(copies: DataFrame, repeated_ids: BloomFilter) -> DataFrame:
+    """Each copy once. Only a repeated id can yield one twice, so the others need no shuffle."""
+    repeated, single = repeated_ids.split(copies, "doc_id")
+    return single.unionByName(repeated.distinct())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Matching()) -> DataFrame:
@@ -150,8 +214,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Match
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", whole_text().alias("text"))
     items = materialize(_read_items(benchmark, settings.seed_words), "benchmark-items")
     item_ngrams = items.select("item", F.explode("ngrams").alias("ngram")).distinct()
-    hits = materialize(_find_hits(texts, item_ngrams, settings.seed_words), "benchmark-hits")
-    seeded = salted_join(hits, item_ngrams, "ngram")
+    hits = materialize(_find_hits(texts, item_ngrams, _index_seeds(items), settings), "benchmark-hits")
+    repeated_ids = BloomFilter(materialize(count_copies(texts, "doc_id").where("copies > 1"), "repeated-ids"), "doc_id")
+    seeded = salted_join(materialize(_promising_hits(hits, repeated_ids), "promising-hits"), item_ngrams, "ngram")
     pairs = materialize(seeded.groupBy("doc_id", "item").agg(F.collect_set("position").alias("positions")), "seeded")
 
     candidates = (
@@ -162,7 +227,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Matching = Match
     suspects = BloomFilter(pairs, "doc_id").possible_hits(texts, "doc_id").join(candidates, "doc_id")
     align = for_each_row(partial(_align, settings=settings), ALIGNMENTS_TYPE)
     aligned = suspects.select("doc_id", align("text", "candidates").alias("copies"))
-    copies = materialize(aligned.select("doc_id", F.inline("copies")).distinct(), "benchmark-copies")
+    copies = _distinct_copies(materialize(aligned.select("doc_id", F.inline("copies")), "alignments"), repeated_ids)
     return salted_join(copies, items.select("item", "item_id").distinct(), "item").select(
         "doc_id", "item_id", "score", "similarity", "first_word", "passage"
     )
