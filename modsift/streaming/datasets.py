stream_negative_dataset: read each arriving batch once

Symptom: Every step that needed a batch's ids read the arriving files again, and several repeated the join with the stored ids.
Evidence: On 0.09 GB, each batch of 1.1 million approvals and ratings was scanned 10 to 13 times, out of 46.9 million rows read in all.
Fix: Reduce a batch to its distinct ids and remove the stored ones once, then run every later step on those two small tables; they live below spark.checkpoint.dir, which this stream now needs on a cluster, and each batch replaces them.
Effect: at 1 GB of input CPU 1264 -> 1168 s, shuffle 1.91 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 2.13 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 151 -> 147 MB; at 6 GB of input CPU 4198 -> 2960 s, shuffle 11.84 -> 8.44 GB, spill 0.00 -> 0.00 GB, read 35.77 -> 12.77 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 226 -> 210 MB; with hot keys, at 1 GB of input CPU 1522 -> 1171 s, shuffle 1.85 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 2.12 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 111 -> 110 MB.

@@ -7,6 +7,7 @@ the warehouse anew, to see what was loaded since, and reads only the range of id
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from modsift.operators.bloom import prefilter
@@ -14,7 +15,8 @@ from modsift.operators.catalogue import DEFAULT_POSITIVES, is_listed
 from modsift.operators.evidence import IS_APPROVAL, Curation, good_ratings, legitimate_questions
 from modsift.operators.labelling import LABELLED_SCHEMA, as_negatives, positive_dataset
 from modsift.operators.skew import find_hot_keys, skew_join
-from modsift.sources.folders import Location
+from modsift.sources.folders import Location, replace_table
+from modsift.sources.scratch import scratch_folder
 from modsift.sources.tables import PREMODERATION, RATINGS, REASONS, Warehouse
 from modsift.streaming.runner import StreamRunner, read_batches
 
@@ -53,18 +55,26 @@ def stream_negatives(
 
     Both streams feed one query, so there is one writer. The stored ids are its only memory: no row is
     too late, and no state grows beside the dataset.
+
+    Many steps use a batch's ids, so they are written to two intermediate tables: all that arrived, and
+    those that aren't stored yet. Each batch replaces the tables of the one before.
     """
+    scratch = scratch_folder(spark, "negative-batch")
 
     def newly_qualified(batch: DataFrame) -> DataFrame:
         resting = Warehouse(batch.sparkSession, warehouse_root)
-        stored = prefilter(read_streamed_dataset(resting.spark, output).select("question_id"), "question_id", batch)
-        evidence = skew_join(batch, stored, ["question_id"], find_hot_keys(batch, "question_id"), "left_anti")
+        # One approval, or an answer's best rating, qualifies a question as well as all of them do.
+        best = batch.groupBy("question_id", "answer_id", "resolve_status").agg(F.max("value").alias("value"))
+        arrived = replace_table(best, scratch / "arrived")
+        stored = prefilter(read_streamed_dataset(resting.spark, output).select("question_id"), "question_id", arrived)
+        unstored = skew_join(arrived, stored, ["question_id"], find_hot_keys(arrived, "question_id"), "left_anti")
+        evidence = replace_table(unstored, scratch / "unstored")
         concerned = resting.replace(
             premoderation=evidence,
             ratings=evidence,
             questions=prefilter(resting.questions, "id", evidence, among="question_id"),
-            question_tags=prefilter(resting.question_tags, "question_id", batch),
-            answers=prefilter(resting.answers, "id", batch, among="answer_id"),
+            question_tags=prefilter(resting.question_tags, "question_id", evidence),
+            answers=prefilter(resting.answers, "id", evidence, among="answer_id"),
         )
         return as_negatives(legitimate_questions(concerned, rules))
 

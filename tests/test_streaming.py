@@ -16,6 +16,7 @@ from modsift.models.bundle import Bundle, BundleError
 from modsift.models.classifier import linear_on_mean_vectors
 from modsift.operators.vocabulary import Vocabulary
 from modsift.sources import tables as T
+from modsift.sources.scratch import scratch_folder
 from modsift.streaming import datasets, predictions
 from modsift.streaming.runner import ForeignOutputError, StreamRunner
 from tests.samples import RECENT, frame, question, tuples, values, write_table, write_tables
@@ -71,6 +72,51 @@ def test_a_negative_is_added_once_whichever_stream_qualifies_it(spark, tmp_path)
     assert values(datasets.read_streamed_dataset(spark, tmp_path / "out"), "question_id") == [1, 2, 3]
 
 
+@pytest.fixture(scope="module")
+def odd_negatives(spark, tmp_path_factory):
+    """One run over 20 rows in three batches, with nulls, repeats, orphans and empty files."""
+    folder = tmp_path_factory.mktemp("odd-negatives")
+    resting = {
+        T.QUESTIONS: [question(i) for i in (1, 2, 2, 4, 5, 6)] + [(3, None, None, None, None, 0)],
+        T.ANSWERS: [(8, 1, b"", 1), (9, 1, b"", 0), (9, 1, b"", 0)],
+        T.TAGS: [(1, "auto")],
+        T.QUESTION_TAGS: [(1, i) for i in (1, 2, 2, 4, 5, None)] + [(None, 6)],
+    }
+    approvals = (
+        [(1, "Approved"), (1, "Approved"), (None, "Approved"), (3, None)],
+        [(2, "Approved"), (3, "Approved"), (7, "Approved"), (5, "approved")],
+        [],
+    )
+    ratings = (
+        [(2, 9, 0.7), (2, 9, 0.7), (2, 9, nan), (2, 8, 1.0), (4, 8, 1.0), (None, 9, 1.0)],
+        [(1, 9, 0.8), (4, 9, 0.8), (4, 9, 0.9), (5, None, 1.0), (5, 9, None), (6, 9, 1.0)],
+        [],
+    )
+    for table, files in ((T.PREMODERATION, approvals), (T.RATINGS, ratings)):
+        for number, rows in enumerate(files):
+            write_table(folder / table.name / f"{number}.parquet", table, rows)
+    root, runner = write_tables(folder / "rest", resting), StreamRunner(folder / "checkpoint", files_per_batch=1)
+    inboxes = folder / T.PREMODERATION.name, folder / T.RATINGS.name
+    query = datasets.stream_negatives(spark, root, *inboxes, folder / "out", runner)
+    query.awaitTermination()
+    return query, datasets.read_streamed_dataset(spark, folder / "out")
+
+
+def test_arriving_approvals_and_ratings_are_read_once(odd_negatives):
+    query, _ = odd_negatives
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 20
+
+
+def test_nulls_repeats_and_orphans_neither_add_nor_hide_a_negative(odd_negatives):
+    _, stored = odd_negatives
+    assert tuples(stored, "question_id", "decoded_body") == [(1, "body 1"), (2, "body 2"), (3, ""), (4, "body 4")]
+
+
+def test_the_negative_stream_keeps_the_intermediate_tables_of_one_batch_only(spark, odd_negatives):
+    streams = scratch_folder(spark, "unused").parent.children("negative-batch")
+    assert {tuple(table.name for table in stream.children()) for stream in streams} == {("arrived", "unstored")}
+
+
 def test_a_batch_without_new_ids_reads_no_question(spark, tmp_path):
     root = write_tables(tmp_path / "rest", {T.QUESTIONS: [question(1)]})
     approvals, ratings, runner = tmp_path / "approvals", tmp_path / "ratings", StreamRunner(tmp_path / "checkpoint")
